@@ -51,4 +51,4 @@ def yyyymmdd(day: Column) -> Column:
 
 
 def date_from_yyyymmdd(text: Column) -> Column:
-    return F.try_to_date(text, F.lit("yyyyMMdd"))
+    return F.try_to_date(text, "yyyyMMdd")
