@@ -30,6 +30,17 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
+def _canonical(x):
+    """JSON values compared as values: 12 and 12.0 are the same number."""
+    if isinstance(x, dict):
+        return {k: _canonical(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_canonical(v) for v in x]
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    return x
+
+
 def _norm(v, json_cols_value=False):
     if v is None:
         return None
@@ -49,7 +60,7 @@ def _norm(v, json_cols_value=False):
         return v.isoformat()
     if json_cols_value and isinstance(v, str):
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            return json.dumps(_canonical(json.loads(v)), sort_keys=True)
         except ValueError:
             return v
     return v
