@@ -114,13 +114,13 @@ def daily_app_starts(app_log: DataFrame) -> DataFrame:
 
 
 def route_app_logs(app_log: DataFrame, start_topic: str = START_TOPIC,
-                   event_topic: str = EVENT_TOPIC) -> DataFrame:
+                   event_topic: str = EVENT_TOPIC, dedup: bool = True) -> DataFrame:
     """Each JSON-object record once, with the topic it belongs to and its value unchanged."""
     routed = (_parsed(app_log)
               .select(*POSITION, "msg_time", "value",
                       F.when(is_start_record(F.col("_v")), F.lit(start_topic))
                       .otherwise(F.lit(event_topic)).alias("topic")))
-    return distinct_positions(routed)
+    return distinct_positions(routed) if dedup else routed
 
 
 def late_event_profile(rows: DataFrame) -> DataFrame:

@@ -32,15 +32,20 @@ def is_nonempty_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 
 
-def envelopes(feed: DataFrame) -> DataFrame:
+def envelopes(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Messages of a change feed whose value is a JSON object, one per position.
 
+    Pass ``dedup=False`` for a stream whose positions were already made
+    distinct with watermarked state.
+
     Columns: position, msg_time, db_name, table_name, type, ts (integer or
     digits, else null) and the parsed envelope ``_v``.
     """
     parsed = (feed.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
               .filter(F.col("_v").isNotNull()))
-    return distinct_positions(parsed).select(
+    if dedup:
+        parsed = distinct_positions(parsed)
+    return parsed.select(
         *POSITION, "msg_time",
         member_text(F.col("_v"), "$.database").alias("db_name"),
         member_text(F.col("_v"), "$.table").alias("table_name"),
@@ -87,11 +92,13 @@ def route_rows(env: DataFrame, tables: list[str] | None = None,
                     F.to_json(data).alias("row")))
 
 
-def batch_messages(canal: DataFrame) -> DataFrame:
+def batch_messages(canal: DataFrame, dedup: bool = True) -> DataFrame:
     """Batched change messages that are JSON objects with a table, one per position."""
     parsed = (canal.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
               .filter(F.col("_v").isNotNull()))
-    return (distinct_positions(parsed)
+    if dedup:
+        parsed = distinct_positions(parsed)
+    return (parsed
             .select(*POSITION, "msg_time",
                     member_text(F.col("_v"), "$.table").alias("table_name"),
                     member_text(F.col("_v"), "$.type").alias("op"),

@@ -27,7 +27,7 @@ def table_versions(env: DataFrame, table: str, key_path: str = "$.data.id",
     data = member(F.col("_v"), "$.data")
     return (env.filter((F.col("db_name") == database) & (F.col("table_name") == table)
                        & F.col("type").isin(VERSION_TYPES) & is_nonempty_object(data))
-            .select(*POSITION, "ts", F.try_variant_get(F.col("_v"), key_path, "bigint").alias("key"),
+            .select(*POSITION, "msg_time", "ts", F.try_variant_get(F.col("_v"), key_path, "bigint").alias("key"),
                     data.alias("_data"))
             .filter(F.col("key").isNotNull()))
 

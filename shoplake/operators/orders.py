@@ -39,7 +39,7 @@ def _time(path: str) -> Column:
 def order_versions(env: DataFrame) -> DataFrame:
     """Typed order versions; numbers may arrive as JSON numbers or quoted text."""
     return dims.table_versions(env, "order_info").select(
-        *POSITION, "ts", F.col("key").alias("id"), _long("$.province_id").alias("province_id"),
+        *POSITION, "msg_time", "ts", F.col("key").alias("id"), _long("$.province_id").alias("province_id"),
         member_text(F.col("_data"), "$.order_status").alias("order_status"),
         _long("$.user_id").alias("user_id"),
         _money("$.final_total_amount").alias("final_total_amount"),
@@ -52,7 +52,7 @@ def order_versions(env: DataFrame) -> DataFrame:
 
 def detail_versions(env: DataFrame) -> DataFrame:
     return dims.table_versions(env, "order_detail").select(
-        *POSITION, "ts", F.col("key").alias("id"), _long("$.order_id").alias("order_id"),
+        *POSITION, "msg_time", "ts", F.col("key").alias("id"), _long("$.order_id").alias("order_id"),
         _long("$.sku_id").alias("sku_id"), _money("$.order_price").alias("order_price"),
         _long("$.sku_num").alias("sku_num"), member_text(F.col("_data"), "$.sku_name").alias("sku_name"),
         _time("$.create_time").alias("create_time"))

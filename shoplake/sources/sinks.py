@@ -71,7 +71,7 @@ def read_snapshot(spark: SparkSession, table_dir: str, before_batch: int | None
 
 
 def upsert_snapshot(spark: SparkSession, table_dir: str, batch_id: int, changes: DataFrame,
-                    key: list[str], newest_first: list) -> None:
+                    key: list[str], newest_first: list, partition_by: str | None = None) -> None:
     """Insert or replace rows by ``key`` and write the result as the snapshot of ``batch_id``.
 
     The previous snapshot is the newest one older than this batch, so a replayed
@@ -84,7 +84,10 @@ def upsert_snapshot(spark: SparkSession, table_dir: str, batch_id: int, changes:
     rows = changes if previous is None else previous.unionByName(changes)
     rank = Window.partitionBy(*key).orderBy(*newest_first)
     current = rows.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank")
-    current.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table_dir}/batch={batch_id}")
 
 
 def append_new_documents(spark: SparkSession, index_dir: str, docs: DataFrame, key: list[str],
