@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TAB = "\t"
@@ -42,24 +42,18 @@ def url_decode_utf8(raw: Column) -> Column:
     return F.when(_count(decoded, REPLACEMENT_CHAR) == spelled, decoded)
 
 
-def form_params(body: Column) -> Column:
-    """Split a form body on ``&`` into (name, value) structs, in order.
+def last_param(body: Column, name: str) -> Column:
+    """Encoded value of the last form parameter called exactly ``name``, or null when absent.
 
-    A parameter's name is the text before its first ``=``, the value the rest,
-    empty when there is no ``=``.  Values are still encoded.
+    Parameters are separated by ``&``; a name is the text before a
+    parameter's first ``=`` and the value is the rest (empty without ``=``).
+    One greedy regular expression finds the last match, so no arrays are built.
     """
-    return F.transform(
-        F.split(body, "&", -1),
-        lambda p: F.struct(
-            F.when(F.instr(p, "=") > 0, F.substring_index(p, "=", 1)).otherwise(p).alias("name"),
-            F.when(F.instr(p, "=") > 0, F.substr(p, F.instr(p, "=") + 1))
-             .otherwise(F.lit("")).alias("value")))
-
-
-def last_param(params: Column, name: str) -> Column:
-    """Encoded value of the last parameter called exactly ``name``, or null."""
-    matching = F.filter(params, lambda p: p["name"] == F.lit(name))
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    amp = F.concat(F.lit("&"), body)
+    quoted = "\\Q" + name + "\\E"
+    present = amp.rlike("&" + quoted + "(=|&|$)")
+    value = F.regexp_extract(amp, "(?s)^.*&" + quoted + "(?:=([^&]*))?(?:&|$)", 1)
+    return F.when(present, value)
 
 
 def from_first_brace(text: Column) -> Column:
@@ -70,3 +64,17 @@ def from_first_brace(text: Column) -> Column:
 
 def remove_line_feeds(text: Column) -> Column:
     return F.translate(text, "\n", "")
+
+
+def with_url_decoded(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """Add ``dst``: column ``src`` decoded as by ``url_decode_utf8``, each step computed once.
+
+    The steps are separate projections, so the repaired and decoded texts are
+    computed once per row instead of once per reference.
+    """
+    df = df.withColumn("_repaired", F.regexp_replace(F.col(src), r"%(?![0-9A-Fa-f]{2})", ""))
+    df = df.withColumn("_decoded", F.try_url_decode(F.col("_repaired")))
+    spelled = _count(F.col("_repaired"), REPLACEMENT_CHAR) + F.size(
+        F.regexp_extract_all(F.col("_repaired"), F.lit(r"(?i)%EF%BF%BD"), F.lit(0)))
+    ok = _count(F.col("_decoded"), REPLACEMENT_CHAR) == spelled
+    return df.withColumn(dst, F.when(ok, F.col("_decoded"))).drop("_repaired", "_decoded")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.json import member_integer, member_text, object_variant
+from shoplake.functions.rows import keep_where
 from shoplake.functions.time import utc_date_from_millis
 from shoplake.sources.topics import POSITION, TOPIC_COLUMNS, distinct_positions
 
@@ -39,8 +40,8 @@ def rejected_json_records(app_log: DataFrame) -> DataFrame:
 
 
 def _parsed(app_log: DataFrame) -> DataFrame:
-    return (app_log.select(*TOPIC_COLUMNS, object_variant(F.col("value")).alias("_v"))
-            .filter(F.col("_v").isNotNull()))
+    parsed = app_log.select(*TOPIC_COLUMNS, object_variant(F.col("value")).alias("_v"))
+    return keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
 
 
 def is_start_record(v: Column) -> Column:
@@ -85,8 +86,13 @@ def dau_total_lookup(active: DataFrame, day: Column) -> DataFrame:
                         F.col("n").cast("string").alias("value"))
 
 
-def approx_daily_active_devices(rows: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of devices per day; one small sketch per day and task."""
+def approx_daily_active_devices(rows: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """HyperLogLog++ estimate of devices per day; one sketch per day and task.
+
+    ``rsd`` 0.008 gives 2^15 registers (0.57% standard error), so a 2% error
+    is over three standard errors away, while the sketch stays small enough
+    for generated code.
+    """
     return rows.groupBy("dt").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("est_devices"))
 

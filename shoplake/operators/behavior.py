@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.json import member_text, object_variant
 from shoplake.functions.net import ipv4_to_long
-from shoplake.functions.text import (field, form_params, from_first_brace, last_param,
+from shoplake.functions.rows import keep_where
+from shoplake.functions.text import (field, from_first_brace, last_param,
                                      remove_line_feeds, strip_trailing_tabs, tab_fields,
-                                     url_decode_utf8)
+                                     with_url_decoded)
 from shoplake.functions.time import (date_from_yyyymmdd, parse_utc_datetime,
                                      utc_date_from_seconds, yyyymmdd)
 
@@ -28,57 +29,60 @@ UNKNOWN_REGION = "unknown"
 IP_BUCKET_BITS = 16
 
 
-def shape_reason(line: Column) -> Column:
-    """Why a line lacks the ten-field shape, or null when it has it."""
-    stripped = tab_fields(strip_trailing_tabs(line))
-    raw = tab_fields(line)
-    ok = (F.size(stripped) == FIELD_COUNT) & (field(stripped, PAYLOAD_FIELD) != F.lit(""))
-    empty_payload = (F.size(raw) >= FIELD_COUNT) & (F.size(stripped) == FIELD_COUNT - 1)
-    return (F.when(ok, F.lit(None).cast("string"))
-            .when(empty_payload, F.lit("empty payload")).otherwise(F.lit("field count")))
+def with_shape(lines: DataFrame) -> DataFrame:
+    """Add ``_reason`` (why a line lacks the ten-field shape, null when it has it) and ``_body``.
+
+    ``_body`` is the form body, the tenth field once trailing tabs are removed.
+    """
+    staged = lines.withColumn("_fields", tab_fields(strip_trailing_tabs(F.col("line"))))
+    ok = (F.size("_fields") == FIELD_COUNT) & (field(F.col("_fields"), PAYLOAD_FIELD) != F.lit(""))
+    empty_payload = (F.size(tab_fields(F.col("line"))) >= FIELD_COUNT) & (F.size("_fields") == FIELD_COUNT - 1)
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(empty_payload, F.lit("empty payload")).otherwise(F.lit("field count")))
+    return (staged.withColumn("_reason", reason)
+            .withColumn("_body", field(F.col("_fields"), PAYLOAD_FIELD)).drop("_fields"))
 
 
 def valid_log_lines(lines: DataFrame) -> DataFrame:
     """Lines with exactly ten fields once trailing tabs are removed, the tenth non-empty."""
-    return lines.filter(shape_reason(F.col("line")).isNull())
+    return with_shape(lines).filter(F.col("_reason").isNull()).drop("_reason", "_body")
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("reason", shape_reason(F.col("line"))).filter(F.col("reason").isNotNull())
+    return (with_shape(lines).filter(F.col("_reason").isNotNull())
+            .withColumnRenamed("_reason", "reason").drop("_body"))
 
 
 def payload_field(line: Column) -> Column:
     return field(tab_fields(strip_trailing_tabs(line)), PAYLOAD_FIELD)
 
 
-def decoded_log(line: Column) -> Column:
-    """The last ``log`` parameter of the form body, decoded; null if absent or not UTF-8."""
-    return url_decode_utf8(last_param(form_params(payload_field(line)), "log"))
+def with_payload(df: DataFrame) -> DataFrame:
+    """Add ``payload``: the last ``log`` parameter decoded, from its first ``{``; null if absent or not UTF-8."""
+    staged = df.withColumn("_log_raw", last_param(payload_field(F.col("line")), "log"))
+    staged = with_url_decoded(staged, "_log_raw", "_log")
+    return staged.withColumn("payload", from_first_brace(F.col("_log"))).drop("_log_raw", "_log")
 
 
 def decode_payloads(valid: DataFrame) -> DataFrame:
     """Each valid line with its payload: the decoded log text from its first ``{``."""
-    return valid.select("src_file", "line", from_first_brace(decoded_log(F.col("line"))).alias("payload"))
-
-
-def _decoded_param(params: Column, name: str) -> tuple[Column, Column]:
-    raw = last_param(params, name)
-    decoded = url_decode_utf8(raw)
-    ok = raw.isNull() | decoded.isNotNull()
-    return F.coalesce(decoded, F.lit("")), ok
+    return with_payload(valid).select("src_file", "line", "payload")
 
 
 def log_types(valid: DataFrame) -> DataFrame:
     """Log type and raw log text of each valid line, with ``_ok`` false when either is not UTF-8."""
-    params = form_params(payload_field(F.col("line")))
-    en_type, type_ok = _decoded_param(params, "ltype")
-    log_str, log_ok = _decoded_param(params, "log")
-    return valid.select("src_file", "line", en_type.alias("en_type"), log_str.alias("log_str"),
-                        (type_ok & log_ok).alias("_ok"))
+    staged = valid.withColumn("_body", payload_field(F.col("line")))
+    staged = (staged.withColumn("_type_raw", last_param(F.col("_body"), "ltype"))
+              .withColumn("_log_raw", last_param(F.col("_body"), "log")))
+    staged = with_url_decoded(with_url_decoded(staged, "_type_raw", "_type"), "_log_raw", "_log")
+    ok = ((F.col("_type_raw").isNull() | F.col("_type").isNotNull())
+          & (F.col("_log_raw").isNull() | F.col("_log").isNotNull()))
+    return staged.select("src_file", "line", F.coalesce(F.col("_type"), F.lit("")).alias("en_type"),
+                         F.coalesce(F.col("_log"), F.lit("")).alias("log_str"), ok.alias("_ok"))
 
 
 def extract_log_type(valid: DataFrame) -> DataFrame:
-    return log_types(valid).filter("_ok").drop("_ok")
+    return keep_where(log_types(valid), "_ok")
 
 
 def rejected_log_types(valid: DataFrame) -> DataFrame:
@@ -94,8 +98,8 @@ def clean_user_names(valid: DataFrame) -> DataFrame:
 
 def payload_objects(decoded: DataFrame) -> DataFrame:
     """Decoded rows whose payload is one JSON object, parsed into ``_v``."""
-    return (decoded.withColumn("_v", object_variant(F.col("payload")))
-            .filter(F.col("_v").isNotNull()))
+    parsed = decoded.withColumn("_v", object_variant(F.col("payload")))
+    return keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
 
 
 def flatten_events(objects: DataFrame, top_level: list[str] | None = None,
@@ -179,7 +183,7 @@ def watch_event_rows(objects: DataFrame) -> DataFrame:
 
 def watch_events(objects: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Watch events with the region of the client IP."""
-    rows = watch_event_rows(objects).filter("_ok")
+    rows = keep_where(watch_event_rows(objects), "_ok")
     located = locate_ips(rows, F.col("ip"), ip_ranges)
     return located.select("uid", "region", "cid", "cpid", "cosid", "wsize", "ts", "date")
 
@@ -190,7 +194,7 @@ def daily_viewers(events: DataFrame) -> DataFrame:
             .groupBy("date").agg(F.count(F.lit(1)).alias("viewers")))
 
 
-def approx_daily_viewers(events: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_daily_viewers(events: DataFrame, rsd: float = 0.008) -> DataFrame:
     return events.groupBy("date").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("est_viewers"))
 
 
@@ -219,12 +223,13 @@ def watch_size_by_course(events: DataFrame) -> DataFrame:
 
 def reject_summary(lines: DataFrame) -> DataFrame:
     """Per receive day: lines and the first failing check of each (shape, payload, JSON) or ok."""
-    payload = from_first_brace(decoded_log(F.col("line")))
-    reason = (F.when(shape_reason(F.col("line")).isNotNull(), F.lit("bad_shape"))
-              .when(payload.isNull(), F.lit("no_payload"))
-              .when(object_variant(payload).isNull(), F.lit("not_json"))
+    staged = with_payload(with_shape(lines))
+    staged = staged.withColumn("_is_object", object_variant(F.col("payload")).isNotNull())
+    reason = (F.when(F.col("_reason").isNotNull(), F.lit("bad_shape"))
+              .when(F.col("payload").isNull(), F.lit("no_payload"))
+              .when(~F.col("_is_object"), F.lit("not_json"))
               .otherwise(F.lit("ok")))
-    tagged = lines.select(file_day(F.col("src_file")).alias("dt"), reason.alias("_r"))
+    tagged = staged.select(file_day(F.col("src_file")).alias("dt"), reason.alias("_r"))
     counts = [F.count(F.when(F.col("_r") == name, 1)).alias(name)
               for name in ["bad_shape", "no_payload", "not_json", "ok"]]
     return tagged.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"), *counts)

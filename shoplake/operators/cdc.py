@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.json import member_integer, member_text, object_variant
+from shoplake.functions.rows import keep_where
 from shoplake.functions.time import utc_date_from_millis, utc_date_from_seconds
 from shoplake.sources.topics import POSITION, distinct_positions
 
@@ -41,8 +42,8 @@ def envelopes(feed: DataFrame, dedup: bool = True) -> DataFrame:
     Columns: position, msg_time, db_name, table_name, type, ts (integer or
     digits, else null) and the parsed envelope ``_v``.
     """
-    parsed = (feed.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
-              .filter(F.col("_v").isNotNull()))
+    parsed = feed.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
+    parsed = keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
     if dedup:
         parsed = distinct_positions(parsed)
     return parsed.select(
@@ -94,8 +95,8 @@ def route_rows(env: DataFrame, tables: list[str] | None = None,
 
 def batch_messages(canal: DataFrame, dedup: bool = True) -> DataFrame:
     """Batched change messages that are JSON objects with a table, one per position."""
-    parsed = (canal.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
-              .filter(F.col("_v").isNotNull()))
+    parsed = canal.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
+    parsed = keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
     if dedup:
         parsed = distinct_positions(parsed)
     return (parsed

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.json import is_json_object
 from shoplake.functions.net import ipv4_to_long
 from shoplake.functions.people import age_group, age_in_years, gender_name, mask_phone_fixed, mask_phone_pattern
-from shoplake.functions.text import form_params, last_param, url_decode_utf8
+from shoplake.functions.text import last_param, url_decode_utf8
 from shoplake.functions.time import parse_utc_datetime, utc_date_from_millis, utc_hour_text
 
 
@@ -30,10 +30,12 @@ def test_url_decoding(spark):
 
 
 def test_last_parameter_wins_and_values_split_before_decoding(spark):
-    df = spark.createDataFrame([("ltype=a&ltype=b&log=x%26y%3Dz",), ("enc=0",), ("log",), ("log=a=b",)], "v string")
-    params = form_params(F.col("v"))
-    rows = df.select(last_param(params, "ltype"), url_decode_utf8(last_param(params, "log"))).collect()
-    assert [tuple(r) for r in rows] == [("b", "x&y=z"), (None, None), (None, ""), (None, "a=b")]
+    values = [("ltype=a&ltype=b&log=x%26y%3Dz",), ("enc=0",), ("log",), ("log=a=b",), ("logx=1&ltype=t",),
+              ("log=1&log&ltype=",)]
+    df = spark.createDataFrame(values, "v string")
+    rows = df.select(last_param(F.col("v"), "ltype"), url_decode_utf8(last_param(F.col("v"), "log"))).collect()
+    assert [tuple(r) for r in rows] == [("b", "x&y=z"), (None, None), (None, ""), (None, "a=b"), ("t", None),
+                                        ("", "")]
 
 
 def test_phone_masks(spark):
