@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _LEADING_BLANKS = r"^[ \t\n\r]+"
 
@@ -24,37 +23,6 @@ def is_json_object(text: Column) -> Column:
         starts_with_brace & in_array.isNotNull() & in_member.isNotNull(), F.lit(False))
 
 
-def text_fields_schema(names: list[str]) -> T.StructType:
-    """A struct of string fields; strings arrive unquoted, other JSON values as their JSON text."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
-def json_text_fields(text: Column, names: list[str]) -> Column:
-    """Parse ``text`` once and return a struct of the named members as text.
-
-    A string member gives its text, another non-null value its JSON text, and an
-    absent or null member null.  Member names match exactly.
-    """
-    return F.from_json(text, text_fields_schema(names))
-
-
-def is_integer_text(text: Column, signed: bool = False) -> Column:
-    """True when ``text`` is only decimal digits (optionally with a leading minus)."""
-    pattern = r"^-?[0-9]+$" if signed else r"^[0-9]+$"
-    return F.coalesce(text.rlike(pattern), F.lit(False))
-
-
-def integer_or_null(text: Column, signed: bool = True) -> Column:
-    """``text`` as bigint when it is an integer in range, else null."""
-    return F.when(is_integer_text(text, signed), text.try_cast("bigint"))
-
-
-def has_members(text: Column) -> Column:
-    """True when ``text`` is a JSON object with at least one member."""
-    return F.coalesce(
-        is_json_object(text) & (F.size(F.json_object_keys(text)) > 0), F.lit(False))
-
-
 def object_variant(text: Column) -> Column:
     """The parsed object as a VARIANT when ``text`` is exactly one JSON object, else null.
 

@@ -38,10 +38,6 @@ def parse_utc_datetime(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Co
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
 
 
-def timestamp_from_seconds(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
 def yyyymmdd(day: Column) -> Column:
     """A date as ``yyyyMMdd`` text."""
     return F.concat(
