@@ -39,17 +39,14 @@ def build_session(master: str | None = None, app_name: str = "shoplake",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; a session
-    without one is a configuration error, because a machine-local folder would
-    not survive the loss of an executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. A session
+    without one gets a folder in its warehouse, which executors share too.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep state or write "
-            "tables need a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
