@@ -2,32 +2,35 @@
 
 A document is its set of runs of five words, each weighted by how often it
 occurs. Two documents are near copies if the probability Jaccard similarity of
-these weighted sets is at least 0.8. ProbMinHash gives each document 64 values,
-two of which agree with just that probability; three of them together make a
-band. Documents that share a band are compared in full. Documents with the same
+these weighted sets is at least 0.8. ProbMinHash gives each document 256 values,
+which agree between two documents with just that probability; seven of them
+together make a band. Documents that share a band are compared in full. Documents with the same
 words throughout are one text here, told by 128 bits of hash.
 
-Groups of copies can be large, so not every pair of a band is compared: first
-all are held against the smallest id, which settles most groups, then documents
-that stand apart from their band's largest class are held against all others,
-until no two classes that share a band are left uncompared.
+Most groups are settled by holding each document of a band against the band's most
+central one, the one that shares most bands with others. Only bands that then
+still hold several classes are gone through pair by pair, in blocks of bounded
+size, and pairs that are connected by then are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplake.llm.blocks import in_units, joined_labels, pairs, whole_units
 from shoplake.llm.components import components
 from shoplake.llm.frames import stored, with_text_columns
 from shoplake.llm.words import BETWEEN_SPACES, Words, hash_words, mix, ngrams, runs
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-REGISTERS = 64
-BAND_ROWS = 3
-HUBS = 8
+# Two documents right at the threshold share no band with a probability of 0.0002.
+REGISTERS = 256
+BAND_ROWS = 7
 
 
 def shingles(words: Words, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +74,7 @@ def prob_min_hash(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_t
 
 
 def _signatures(texts: pa.Array) -> list[pa.Array]:
-    """Two hashes of all words in order, and the bands; null for a text without words."""
+    """Two hashes of all words in order, null for a text without words, and the bands."""
     words = hash_words(texts, BETWEEN_SPACES)
     counts = words.counts()
     place = runs(counts).astype(np.uint64)
@@ -128,36 +131,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", do
                                              lambda rows: _signatures(rows.column("text"))).drop("text"))
     words = ["word_hash_1", "word_hash_2"]
     first = signed.where("word_hash_1 is not null").groupBy(*words).agg(F.min("doc_id").alias("first"))
-    members = stored(spark, signed.join(first, words).select("doc_id", "first", F.when(F.col("doc_id") == F.col("first"), F.col("bands")).alias("bands")))
-
-    banded = members.where("bands is not null").select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    banded = stored(spark, banded.join(shared.select("band", "hub"), "band"))
-    texts = stored(spark, named.join(banded.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"))
-
-    pairs = banded.where("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    tested = stored(spark, _compared(pairs, texts))
-    waiting = banded.where("doc <> hub").select("band", "doc")
-    everyone = banded.select("band", "doc")
-    while True:
-        classes = components(spark, tested.where(F.col("similarity") >= similarity).select("a", "b"))
-        named_class = lambda x: (x.join(classes.withColumnRenamed("id", "doc"), "doc", "left")
-                                 .withColumn("component", F.coalesce("component", "doc")))
-        waiting = named_class(waiting.select("band", "doc"))
-        mixed = waiting.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        waiting = stored(spark, waiting.join(mixed.select("band"), "band"))
-        if waiting.isEmpty():
-            break
-        largest = (waiting.groupBy("band", "component").agg(F.count("*").alias("n"))
-                   .groupBy("band").agg(F.max(F.struct("n", "component")).alias("top")).select("band", "top.component"))
-        apart = waiting.join(largest.withColumnRenamed("component", "largest"), "band").where("component <> largest")
-        hubs = stored(spark, apart.groupBy("band", F.pmod(F.xxhash64("doc"), F.lit(HUBS)).alias("part"))
-                      .agg(F.min_by("doc", "doc").alias("hub"), F.min_by("component", "doc").alias("hub_component")))
-        pairs = (named_class(everyone.join(mixed.select("band"), "band")).join(hubs, "band").where("component <> hub_component")
-                 .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
-                 .join(tested.select("a", "b"), ["a", "b"], "left_anti"))
-        tested = stored(spark, tested.unionAll(_compared(pairs, texts)))
-        waiting = stored(spark, waiting.select("band", "doc").join(hubs.select("band", F.col("hub").alias("doc")), ["band", "doc"], "left_anti"))
+    members = stored(spark, signed.join(first, words)
+                     .select("doc_id", "first", F.when(F.col("doc_id") == F.col("first"), F.col("bands")).alias("bands")))
+
+    single = members.where("bands is not null")
+    exploded = single.select(F.col("doc_id").alias("doc"), F.posexplode("bands").alias("number", "band"))
+    shared = exploded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    banded = stored(spark, exploded.join(shared, "band"))
+    central = banded.groupBy("doc").agg(F.struct(F.sum("n"), -F.col("doc")).alias("rank"))
+    texts = stored(spark, named.join(central.select(F.col("doc").alias("doc_id")), "doc_id"))
+    hubs = banded.join(central, "doc").groupBy("band").agg((-F.max("rank")["col2"]).alias("hub"))
+    near = (banded.join(hubs, "band").where("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct())
+    links = stored(spark, _compared(near, texts).where(F.col("similarity") >= similarity).select("a", "b"))
+
+    classes = components(spark, links)
+    placed = banded.join(classes.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where("least < most").select("band", "n")
+    open_ = (placed.drop("n").join(mixed.select("band"), "band")
+             .join(single.select(F.col("doc_id").alias("doc"), "bands"), "doc").join(texts.withColumnRenamed("doc_id", "doc"), "doc"))
+    more = in_units(open_, mixed, ["band"], "doc").mapInArrow(lambda batches: _links(batches, similarity), "a long, b long")
+    classes = components(spark, links.unionAll(more))
 
     # Copies of one text, and rows of a repeated id, tie their classes together.
     out = members.join(classes.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("class_id"))
@@ -166,6 +159,40 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", do
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
+def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links that connect classes within bands; pairs whose classes are connected by then are not compared."""
+    for rows in whole_units(batches, ["band"]):
+        ids, number, label, texts = rows.column("doc").to_numpy(), rows.column("number").to_numpy(), rows.column("component").to_numpy(), rows.column("text")
+        bands = rows.column("bands").flatten().to_numpy().reshape(len(ids), -1)
+        owner, gram, count = shingles(hash_words(texts, BETWEEN_SPACES))
+        different, gram = np.unique(gram, return_inverse=True)
+        start = np.searchsorted(owner, np.arange(len(ids) + 1))
+        size, repeats = np.diff(start), np.bincount(owner, count > 1, len(ids)) > 0
+        marked = np.zeros(len(different), np.int32)
+        for a, b in pairs(rows, ["band"]):
+            apart = label[a] != label[b]
+            a, b = a[apart], b[apart]
+            new = np.argmax(bands[a] == bands[b], axis=1) == number[a]  # a pair that shares several bands is compared in the first
+            a, b = a[new], b[new]
+            edges = np.flatnonzero(np.append(True, a[1:] != a[:-1])) if len(a) else []
+            for x, others in zip(a[edges].tolist(), np.split(b, edges[1:])) if len(a) else ():
+                others = others[label[others] != label[x]]
+                if not len(others):
+                    continue
+                own = gram[start[x] : start[x + 1]]
+                marked[own] = 1
+                both = np.add.reduceat(marked[gram[np.repeat(start[others], size[others]) + runs(size[others])]], np.cumsum(size[others]) - size[others])
+                marked[own] = 0
+                value = both / (size[x] + size[others] - both)
+                weighted = np.flatnonzero((repeats[others] | repeats[x]) & (both > 0))
+                if len(weighted):  # where runs of words repeat, the weights count
+                    value[weighted] = similarities(texts.take(pa.array([x] * len(weighted))), texts.take(pa.array(others[weighted])))
+                near = others[value >= similarity]
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[[x] * len(near)]), pa.array(ids[near])], ["a", "b"])
+                    label = joined_labels(label, np.full(len(near), x), near)
+
+
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Append `similarity` to pairs of ids `a`, `b`."""
     both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("second")), "b")

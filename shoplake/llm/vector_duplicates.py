@@ -21,12 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplake.llm.blocks import in_units, joined_labels, matrix, pairs, unit_keys, whole_units
 from shoplake.llm.components import components
 from shoplake.llm.frames import stored
-from shoplake.llm.words import runs
 
-BLOCK_ROWS = 256
-MOST_PAIRS = 1 << 19
+KEY = ["size", "table", "bucket"]
 SPREADS = 5.0
 
 
@@ -95,16 +94,8 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
 
     codes = stored(spark, single.mapInArrow(coded, "id long, copies long, size int, unit binary, code binary, factor double, places binary, buckets array<int>"))
     placed = codes.select(*[c for c in codes.columns if c != "buckets"], F.posexplode("buckets").alias("table", "bucket"))
-    key = ["size", "table", "bucket"]
-    blocks = (codes.select("size", F.posexplode("buckets").alias("table", "bucket")).groupBy(*key).count()
-              .where("count > 1").select(*key, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = (placed.join(blocks, key).withColumn("block", own)
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks"))
-    unit = [*key, "low", "high"]
-    found = (met.repartition(*unit).sortWithinPartitions(*unit, "id")
-             .mapInArrow(lambda batches: _linked(batches, threshold), "id long, links long, least long"))
+    sizes = codes.select("size", F.posexplode("buckets").alias("table", "bucket")).groupBy(*KEY).agg(F.count("*").alias("n")).where("n > 1")
+    found = in_units(placed, sizes, KEY, "id").mapInArrow(lambda batches: _linked(batches, threshold), "id long, links long, least long")
     found = stored(spark, found)
 
     joined = components(spark, found.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).unionAll(
@@ -118,73 +109,28 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
 
 def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector: how many it is linked with here, copies counted, and the smallest id that links here reach."""
-    waiting: list[pa.RecordBatch] = []  # rows of a unit that may go on in the next batch
-    last = None
-    for batch in batches:
-        for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
-            units = _units(part)
-            before = np.vstack([units[:1] - 1 if last is None else last, units[:-1]])
-            starts = np.flatnonzero((units != before).any(axis=1))
-            if len(starts):
-                yield from _pairs([*waiting, part.slice(0, starts[-1])], threshold)
-                waiting, part = [], part.slice(starts[-1])
-            waiting.append(part)
-            last = units[-1:]
-    yield from _pairs(waiting, threshold)
+    for rows in whole_units(batches, KEY):
+        sizes = rows.column("size").to_numpy()
+        for size in np.unique(sizes).tolist():
+            yield _of_one_size(rows.filter(pa.array(sizes == size)), size, threshold)
 
 
-def _units(rows: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows.column(c).to_numpy() for c in ("size", "table", "bucket", "low", "high")])
-
-
-def _matrix(rows: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind).reshape(rows.num_rows, -1)
-
-
-def _pairs(parts: list[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    if not sum(p.num_rows for p in parts):
-        return
-    whole = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-    sizes = whole.column("size").to_numpy()
-    for size in np.unique(sizes):
-        rows = whole.filter(pa.array(sizes == size))
-        yield from _of_one_size(rows, int(size), threshold)
-
-
-def _of_one_size(rows: pa.RecordBatch, size: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    units, block = _units(rows), rows.column("block").to_numpy()
+def _of_one_size(rows: pa.RecordBatch, size: int, threshold: float) -> pa.RecordBatch:
+    table = unit_keys(rows, KEY)[:, 1]
     ids, copies, factor = (rows.column(c).to_numpy() for c in ("id", "copies", "factor"))
-    vector, code, places = _matrix(rows, "unit", np.float64), _matrix(rows, "code", np.uint8), _matrix(rows, "places", np.int32)
-    first = np.flatnonzero(np.append(True, (units[1:] != units[:-1]).any(axis=1)))
-    end = np.repeat(np.append(first[1:], len(ids)), np.diff(np.append(first, len(ids))))
-    partners = end - np.arange(len(ids)) - 1
-    links, label = np.zeros(len(ids), np.int64), ids.copy()
-    lefts, rights = [], []
-    bounds = np.cumsum(partners)
-    lo = 0
-    while lo < len(ids):
-        hi = max(lo + 1, int(np.searchsorted(bounds, (bounds[lo - 1] if lo else 0) + MOST_PAIRS, "right")))
-        a = np.repeat(np.arange(lo, hi), partners[lo:hi])
-        b = a + 1 + runs(partners[lo:hi])
-        within = (units[a, 3] == units[a, 4]) | (block[a] != block[b])
-        a, b = a[within], b[within]
+    vector, code, places = matrix(rows, "unit", np.float64), matrix(rows, "code", np.uint8), matrix(rows, "places", np.int32)
+    links, label = np.zeros(len(ids), np.int64), ids
+    for a, b in pairs(rows, KEY):
         estimate, spread = estimates(code[a], factor[a], code[b], factor[b], size)
         close = estimate + SPREADS * spread >= threshold
         a, b = a[close], b[close]
         # A pair that meets in several tables counts in the first of them.
-        new = np.argmax(places[a] == places[b], axis=1) == units[a, 1]
+        new = np.argmax(places[a] == places[b], axis=1) == table[a]
         a, b = a[new], b[new]
         linked = np.einsum("ij,ij->i", vector[a], vector[b]) >= threshold
         a, b = a[linked], b[linked]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
-        lefts.append(a)
-        rights.append(b)
-        lo = hi
-    a, b = np.concatenate(lefts), np.concatenate(rights)
-    while len(a) and (label[a] != label[b]).any():
-        least = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, b, least)
+        label = joined_labels(label, a, b)
     some = links > 0
-    yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, links, label)], ["id", "links", "least"])
+    return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, links, label)], ["id", "links", "least"])
