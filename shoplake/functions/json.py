@@ -49,5 +49,5 @@ def member_integer(v: Column, path: str, quoted_digits: bool = True) -> Column:
     from_number = F.when(kind == F.lit("BIGINT"), F.try_variant_get(member, "$", "bigint"))
     if not quoted_digits:
         return from_number
-    from_text = F.when((kind == F.lit("STRING")) & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+    from_text = F.when((kind == F.lit("STRING")) & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint"))
     return F.coalesce(from_number, from_text)

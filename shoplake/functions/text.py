@@ -10,7 +10,7 @@ REPLACEMENT_CHAR = "�"
 
 
 def strip_trailing_tabs(line: Column) -> Column:
-    return F.regexp_replace(line, r"\t+$", "")
+    return F.regexp_replace(line, r"\t+\z", "")
 
 
 def tab_fields(line: Column) -> Column:

@@ -14,12 +14,17 @@ MS_PER_DAY = 86_400_000
 SECONDS_PER_DAY = 86_400
 
 
+def _date(days: Column) -> Column:
+    """The date so many days after 1970-01-01; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.when(days.between(-719162, 2932896), days).try_cast("int"))
+
+
 def utc_date_from_millis(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return _date(F.floor(ms / F.lit(MS_PER_DAY)))
 
 
 def utc_date_from_seconds(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return _date(F.floor(seconds / F.lit(SECONDS_PER_DAY)))
 
 
 def utc_date(ts: Column) -> Column:

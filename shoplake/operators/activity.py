@@ -21,7 +21,7 @@ EVENT_KEY = ["uid", "event_key", "event_time"]
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(kind))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
 
 
 def typed_fields(lines: DataFrame) -> DataFrame:

@@ -169,13 +169,13 @@ def watch_event_rows(objects: DataFrame) -> DataFrame:
     value_member = F.try_variant_get(v, "$.value", "variant")
     has_value = F.coalesce(F.startswith(F.schema_of_variant(value_member), F.lit("OBJECT")), F.lit(False))
     ts_text = member_text(v, "$.ts")
-    ts = F.when(ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint")).otherwise(
+    ts = F.when(ts_text.rlike(r"^[0-9]+\z"), ts_text.try_cast("bigint")).otherwise(
         F.unix_seconds(parse_utc_datetime(ts_text)))
     wsize_text = member_text(v, "$.value.wsize")
     return (objects.filter(has_value).select(
         member_text(v, "$.uid").alias("uid"), member_text(v, "$.value.cid").alias("cid"),
         member_text(v, "$.value.cpid").alias("cpid"), member_text(v, "$.value.cosid").alias("cosid"),
-        F.when(wsize_text.rlike(r"^-?[0-9]+$"), wsize_text.try_cast("bigint")).alias("wsize"),
+        F.when(wsize_text.rlike(r"^-?[0-9]+\z"), wsize_text.try_cast("bigint")).alias("wsize"),
         ts.alias("ts"), member_text(v, "$.ip").alias("ip"), "src_file", "line")
         .withColumn("_ok", F.col("ts").isNotNull())
         .withColumn("date", yyyymmdd(utc_date_from_seconds(F.col("ts")))))
@@ -190,8 +190,7 @@ def watch_events(objects: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
 def daily_viewers(events: DataFrame) -> DataFrame:
     """Distinct learners with a watch event per day (two-level aggregation, skew-safe)."""
-    return (events.filter(F.col("uid").isNotNull()).select("date", "uid").distinct()
-            .groupBy("date").agg(F.count(F.lit(1)).alias("viewers")))
+    return events.select("date", "uid").distinct().groupBy("date").agg(F.count("uid").alias("viewers"))
 
 
 def approx_daily_viewers(events: DataFrame, rsd: float = 0.008) -> DataFrame:
@@ -208,8 +207,7 @@ def watch_size_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def viewers_by_region(events: DataFrame) -> DataFrame:
-    return (events.filter(F.col("uid").isNotNull()).select("date", "region", "uid").distinct()
-            .groupBy("date", "region").agg(F.count(F.lit(1)).alias("viewers")))
+    return events.select("date", "region", "uid").distinct().groupBy("date", "region").agg(F.count("uid").alias("viewers"))
 
 
 def watch_size_by_course(events: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def route_rows(env: DataFrame, tables: list[str] | None = None,
     """
     tables = ORDER_TABLES if tables is None else tables
     data = member(F.col("_v"), "$.data")
-    return (env.filter(F.col("table_name").isin(tables) & ~F.col("type").isin(BOOTSTRAP_MARKERS)
-                       & F.col("type").isNotNull() & is_nonempty_object(data))
+    return (env.filter(F.col("table_name").isin(tables)
+                       & F.coalesce(~F.col("type").isin(BOOTSTRAP_MARKERS), F.lit(True)) & is_nonempty_object(data))
             .select(*POSITION,
                     F.concat(F.lit(prefix), F.upper("table_name")).alias("topic"),
                     F.concat("table_name", F.lit("_"), member_text(data, "$.id")).alias("msg_key"),

@@ -96,12 +96,13 @@ def user_order_state(flagged: DataFrame) -> DataFrame:
     return (flagged.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.max(F.when(first, F.col("id"))).alias("first_order_id"),
         F.max(F.when(first, F.col("create_time"))).alias("first_create_time"),
-        F.count_distinct("id").alias("orders")))
+        F.count("id").alias("orders")))
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    q = a.cast("decimal(38,0)") / b.cast("decimal(38,0)")
-    return F.floor(q).cast("decimal(38,0)")
+    """Whole quotient, exact: a decimal division would round before it is cut off."""
+    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
 def allocate_amounts(orders: DataFrame, details: DataFrame) -> DataFrame:

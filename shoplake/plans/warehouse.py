@@ -153,7 +153,7 @@ def order_wide_restated(spark: SparkSession, folder: str) -> DataFrame:
 def spu_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated order amounts per product."""
     wide = order_wide_restated(spark, folder)
-    return wide.groupBy("spu_id", "spu_name").agg(F.sum("final_detail_amount").alias("amount"))
+    return wide.groupBy("spu_id", "spu_name").agg(F.sum("final_detail_amount").cast(ords.MONEY).alias("amount"))
 
 
 def revenue_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,15 +165,15 @@ def revenue_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
     out = dims.lookup_current(orders, "province_id", provinces, "id", {"name": "province_name"})
     return (out.withColumn("dt", utc_date(F.col("create_time")))
             .groupBy("dt", "province_id").agg(F.max("province_name").alias("province_name"),
-                                              F.count_distinct("id").alias("orders"),
-                                              F.sum("final_total_amount").alias("amount")))
+                                              F.count("id").alias("orders"),
+                                              F.sum("final_total_amount").cast(ords.MONEY).alias("amount")))
 
 
 def revenue_by_brand_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily allocated line revenue and units per brand."""
     return (order_wide_restated(spark, folder).groupBy("dt", "tm_id")
             .agg(F.max("tm_name").alias("tm_name"), F.count(F.lit(1)).alias("lines"),
-                 F.sum("sku_num").alias("units"), F.sum("final_detail_amount").alias("amount")))
+                 F.sum("sku_num").alias("units"), F.sum("final_detail_amount").cast(ords.MONEY).alias("amount")))
 
 
 def top_products_by_units(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
@@ -189,7 +189,7 @@ def orders_by_demographic(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and amount by the buyer's age group and gender as processed."""
     return (enriched_orders(spark, folder).filter(F.col("create_date").isNotNull())
             .groupBy("create_date", "user_age_group", "user_gender")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_total_amount").alias("amount")))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_total_amount").cast(ords.MONEY).alias("amount")))
 
 
 def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,7 @@ def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("create_date", "create_hour")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count(F.when(F.col("if_first_order") == "1", 1)).alias("first_orders"),
-                 F.sum("final_total_amount").alias("amount")))
+                 F.sum("final_total_amount").cast(ords.MONEY).alias("amount")))
 
 
 def sliding_window_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,18 +10,17 @@ from shoplake.operators import applog
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_table_stream
 from shoplake.sources.topics import POSITION
-from shoplake.streaming.runner import day_end, distinct_positions_stream, for_each_batch, run_until_done
+from shoplake.streaming.runner import day_end, for_each_batch, run_until_done
 
-# Seen (device, day) pairs are kept for this much event time.
-DAU_STATE_DELAY = "72 hours"
+# A visit may come 72 hours late. Its event time is the end of its day, up to 24 hours later.
+DAU_STATE_DELAY = "96 hours"
 
 
 def route_app_log_stream(app_log: DataFrame, out_dir: str) -> None:
     """Archive raw records by UTC receive day, quarantine non-JSON records and route the rest.
 
     Archive and quarantine are stateless and written under the batch id, so a
-    replayed batch replaces its own files.  Routing keeps one row per position
-    with watermarked state and appends through the file sink's commit log.
+    replayed batch replaces its own files.  Routing keeps one row per position.
     """
     def archive(batch: DataFrame, batch_id: int) -> None:
         raw = batch.withColumn("receive_day", utc_date(F.col("msg_time")))
@@ -33,9 +32,13 @@ def route_app_log_stream(app_log: DataFrame, out_dir: str) -> None:
          .parquet(f"{out_dir}/quarantine"))
 
     for_each_batch(app_log, archive, f"{out_dir}/_checkpoints/archive")
-    routed = applog.route_app_logs(distinct_positions_stream(app_log), dedup=False)
-    writer = routed.writeStream.format("parquet").partitionBy("topic").option("path", f"{out_dir}/topics")
-    run_until_done(writer, f"{out_dir}/_checkpoints/route")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        routed = applog.route_app_logs(batch, dedup=False).withColumn("batch_id", F.lit(batch_id))
+        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch_id")
+         .parquet(f"{out_dir}/topics"))
+
+    for_each_batch(app_log, route, f"{out_dir}/_checkpoints/route", positions=f"{out_dir}/_positions/route")
 
 
 def app_log_router(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

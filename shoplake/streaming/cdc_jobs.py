@@ -13,7 +13,7 @@ from shoplake.session import new_run_dir
 from shoplake.sources import sinks
 from shoplake.sources.tables import read_table_stream
 from shoplake.sources.topics import POSITION
-from shoplake.streaming.runner import distinct_positions_stream, for_each_batch
+from shoplake.streaming.runner import for_each_batch
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -23,6 +23,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
      .parquet(path))
 
 
+def history(spark: SparkSession, path: str, batch_id: int, rows: DataFrame) -> DataFrame:
+    """Append a batch's versions to a history table and return the history up to this batch.
+
+    The rows' own schema is used, since no batch may have brought a row yet.
+    """
+    _write_batch(rows, path, batch_id)
+    schema = rows.withColumn("batch_id", F.lit(batch_id)).schema
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+
+
 def binlog_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "binlog_events")
 
@@ -34,7 +44,8 @@ def route_binlog_stream(feed: DataFrame, out_dir: str, tables: list[str] | None
         routed = cdc.route_rows(cdc.envelopes(batch, dedup=False), tables)
         _write_batch(routed, f"{out_dir}/topics", batch_id, ["topic"])
 
-    for_each_batch(distinct_positions_stream(feed), handle, f"{out_dir}/_checkpoints/route")
+    for_each_batch(feed, handle, f"{out_dir}/_checkpoints/route",
+                   positions=f"{out_dir}/_positions/route")
 
 
 def maxwell_router(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +62,8 @@ def route_canal_stream(feed: DataFrame, out_dir: str) -> None:
         rows = cdc.explode_batches(cdc.batch_messages(batch, dedup=False))
         _write_batch(rows.drop("table_name", "es"), f"{out_dir}/topics", batch_id, ["topic"])
 
-    for_each_batch(distinct_positions_stream(feed), handle, f"{out_dir}/_checkpoints/route")
+    for_each_batch(feed, handle, f"{out_dir}/_checkpoints/route",
+                   positions=f"{out_dir}/_positions/route")
 
 
 def canal_router(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -64,19 +76,19 @@ def canal_router(spark: SparkSession, folder: str, out_dir: str | None = None) -
 def dag_counts_stream(feed: DataFrame, out_dir: str, database: str = "flowmeta", table: str = "dag") -> None:
     """Running event counts and first event time per (dag, day), kept in a keyed, day-partitioned table.
 
-    The aggregation state never expires; each batch emits the keys it changed
-    (update mode) and they replace the stored rows.
+    Each batch adds its counts to those stored before it. Nothing expires.
     """
-    env = cdc.envelopes(distinct_positions_stream(feed), dedup=False)
-    counts = cdc.dag_activity(cdc.dag_changes(env, database, table))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.withColumn("_batch", F.lit(batch_id))
-        sinks.upsert_snapshot(spark, f"{out_dir}/table", batch_id, changed, ["dag_id", "dt"],
-                              [F.col("_batch").desc()], partition_by="dt")
+        counts = cdc.dag_activity(cdc.dag_changes(cdc.envelopes(batch, dedup=False), database, table))
+        previous = sinks.read_snapshot(spark, f"{out_dir}/table", before_batch=batch_id)
+        if previous is not None:
+            counts = (previous.select(*counts.columns).unionByName(counts).groupBy("dag_id", "dt")
+                      .agg(F.sum("events").alias("events"), F.min("first_ts").alias("first_ts")))
+        sinks.upsert_snapshot(spark, f"{out_dir}/table", batch_id, counts.withColumn("_batch", F.lit(batch_id)),
+                              ["dag_id", "dt"], [F.col("_batch").desc()], partition_by="dt")
 
-    for_each_batch(counts, handle, f"{out_dir}/_checkpoints/counts", output_mode="update")
+    for_each_batch(feed, handle, f"{out_dir}/_checkpoints/counts", positions=f"{out_dir}/_positions/counts")
 
 
 def dag_activity_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -103,7 +115,8 @@ def sync_dimension_stream(feed: DataFrame, out_dir: str, table: str, key_path: s
         sinks.upsert_snapshot(spark, f"{out_dir}/table", batch_id, versions, [key],
                               [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc()])
 
-    for_each_batch(distinct_positions_stream(feed), handle, f"{out_dir}/_checkpoints/{table}")
+    for_each_batch(feed, handle, f"{out_dir}/_checkpoints/{table}",
+                   positions=f"{out_dir}/_positions/{table}")
 
 
 def _dim_job(job: str, table: str, key_path: str, rows, key: str, columns: list[str], enrich=None):
@@ -126,9 +139,7 @@ def _parent_history(env: DataFrame, out_dir: str, batch_id: int) -> dict[str, Da
     }
     out = {}
     for name, df in parents.items():
-        path = f"{out_dir}/history_{name}"
-        _write_batch(df, path, batch_id)
-        out[name] = spark.read.parquet(path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        out[name] = history(spark, f"{out_dir}/history_{name}", batch_id, df)
     return out
 
 

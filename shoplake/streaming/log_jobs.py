@@ -11,8 +11,8 @@ from shoplake.sources import sinks
 from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.streaming.runner import day_end, for_each_batch
 
-# A day's viewer set is kept for this much event time.
-VIEWER_STATE_DELAY = "30 hours"
+# A watch event may come 30 hours late. Its event time is the end of its day, up to 24 hours later.
+VIEWER_STATE_DELAY = "54 hours"
 
 
 def viewers_stream(lines: DataFrame, ip_ranges: DataFrame, out_dir: str,

@@ -10,18 +10,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.sources.topics import POSITION
 
-# How late a replayed copy may arrive, in broker time, and still be recognised.
-POSITION_STATE_DELAY = "1 day"
+# Stored positions are kept in folders of this many offsets, so a batch reads only those it touches.
+POSITION_BLOCK = 1_000_000
 
 
-def distinct_positions_stream(feed: DataFrame, delay: str = POSITION_STATE_DELAY) -> DataFrame:
-    """Each (partition, offset) once across batches.
+def new_positions(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The batch's messages whose (partition, offset) no earlier batch had, each once.
 
-    A copy repeats its broker time, so the time joins the key and the state of
-    a position is dropped once the broker clock is ``delay`` past it; a copy
-    arriving later than that is late and dropped too.
+    Positions are stored under the batch id, so a replayed batch finds the same
+    messages new. However late a message arrives, it is kept.
     """
-    return feed.withWatermark("msg_time", delay).dropDuplicates([*POSITION, "msg_time"])
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(POSITION).withColumn("_block", F.floor(F.col("msg_offset") / POSITION_BLOCK).cast("bigint"))
+    places = once.select("msg_offset", F.col("msg_partition").alias("part"), F.col("_block").alias("block"), F.lit(batch_id).alias("batch_id"))
+    (places.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part", "block", "batch_id").parquet(path))
+    touched = places.select("part", "block").distinct()
+    stored = spark.read.schema(places.schema).parquet(path).filter(F.col("batch_id") < batch_id)
+    earlier = stored.join(touched, ["part", "block"], "left_semi").select(
+        F.col("part").alias("msg_partition"), "msg_offset")
+    return once.join(earlier, POSITION, "left_anti").select(*batch.columns)
 
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -32,10 +40,15 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                   output_mode: str = "append") -> StreamingQuery:
-    """Run ``fn(batch, batch_id)`` on every micro-batch; the batch is cached while ``fn`` reads it."""
+                   output_mode: str = "append", positions: str | None = None) -> StreamingQuery:
+    """Run ``fn(batch, batch_id)`` on every micro-batch; the batch is cached while ``fn`` reads it.
+
+    With a folder for ``positions``, messages that repeat a position are left out.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if positions:
+            batch = new_positions(batch, batch_id, positions)
+        batch = batch.persist()
         try:
             fn(batch, batch_id)
         finally:

@@ -113,3 +113,17 @@ def test_activity_parsing_and_dedup(spark):
     assert [tuple(r) for r in activity.repeated_events(parsed).collect()] == [("u1", "k", 1772430904, 2)]
     archived = activity.archive_rows(parsed).collect()
     assert len(archived) == 1 and archived[0].phone == "100****1234" and archived[0].dt == dt.date(2026, 3, 2)
+
+
+def test_line_amounts_are_cut_to_whole_cents(spark):
+    order = spark.createDataFrame([(1, 0.01)], "id bigint, final double").select("id", F.col("final").cast("decimal(18,2)").alias("final_total_amount"))
+    lines = (spark.createDataFrame([(1, 1, 50000.00, 1), (2, 1, 0.01, 1)], "id bigint, order_id bigint, price double, sku_num bigint")
+             .select("id", "order_id", F.col("price").cast("decimal(18,2)").alias("order_price"), "sku_num"))
+    got = {r.order_detail_id: str(r.final_detail_amount) for r in orders.allocate_amounts(order, lines).collect()}
+    assert got == {1: "0.00", 2: "0.01"}
+
+
+def test_device_times_beyond_any_date_do_not_stop_the_job(spark):
+    records = ['{"common":{"mid":"m"},"ts":%d}' % ts for ts in (1772409600000, 1772409600000000000)]
+    days = [r.dt for r in applog.activity_keys(topic(spark, records)).collect()]
+    assert dt.date(2026, 3, 2) in days

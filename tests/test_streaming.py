@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import applog
+from shoplake.operators import applog, cdc
 from shoplake.sources import sinks
 from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.streaming.applog_jobs import first_visits_stream
 from shoplake.streaming.order_jobs import first_order_stream
-from shoplake.streaming.cdc_jobs import sync_dimension_stream
+from shoplake.streaming.cdc_jobs import route_binlog_stream, sync_dimension_stream
 from shoplake.operators import dimensions as dims
 
 
@@ -106,3 +106,30 @@ def test_snapshot_upsert_is_replay_safe(spark, work):
     sinks.upsert_snapshot(spark, path, 1, second, ["id"], order)
     got = sorted(tuple(r) for r in sinks.read_snapshot(spark, path).collect())
     assert got == [(1, 20, "z"), (2, 10, "y")]
+
+
+def test_late_partitions_lose_no_message(spark, sf_small, work):
+    # One topic partition after the other: messages come weeks behind the newest seen before.
+    split_table(sf_small, "binlog_events", 3, work, ["msg_partition", "msg_offset"])
+    stream = read_table_stream(spark, work, "binlog_events", max_files_per_trigger=1)
+    sync_dimension_stream(stream, f"{work}/dim", "base_province", "$.data.id", dims.province_rows, "id")
+    got = sinks.read_snapshot(spark, f"{work}/dim/table")
+    versions = dims.province_rows(dims.table_versions(cdc.envelopes(read_table(spark, sf_small, "binlog_events")), "base_province"))
+    assert got.count() == versions.select("id").distinct().count() > 30
+
+    route_binlog_stream(stream, f"{work}/routes")
+    routed = spark.read.parquet(f"{work}/routes/topics")
+    expected = cdc.route_rows(cdc.envelopes(read_table(spark, sf_small, "binlog_events")))
+    assert routed.count() == expected.count() == routed.select("msg_partition", "msg_offset").distinct().count()
+
+
+def test_visits_up_to_three_days_late_are_kept(spark, work):
+    hours = [200, 400, 400 - 71]  # the last visit is 71 hours older than the newest
+    os.makedirs(f"{work}/app_log.parquet")
+    for i, hour in enumerate(hours):
+        rows = [(0, i, dt.datetime(2026, 3, 20), '{"common":{"mid":"m%d"},"ts":%d}' % (i, hour * 3600000 + 1))]
+        spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_time timestamp, value string").toPandas() \
+            .to_parquet(f"{work}/app_log.parquet/part-{i}.parquet", coerce_timestamps="us")
+        os.utime(f"{work}/app_log.parquet/part-{i}.parquet", (i + 1, i + 1))
+    first_visits_stream(read_table_stream(spark, work, "app_log", max_files_per_trigger=1), f"{work}/index", f"{work}/ck")
+    assert {r.mid for r in spark.read.parquet(f"{work}/index").collect()} == {"m0", "m1", "m2"}
