@@ -159,6 +159,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", do
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
+def _similar_to_one(own: np.ndarray, matched: np.ndarray, count: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The probability Jaccard similarity of one set to several others.
+
+    `own` has the weights of the one, `count` those of the others in turn, and
+    `matched` the one's weight for each of their elements. Elements with equal pairs
+    of weights count together: there are few such kinds.
+    """
+    code, kind = np.unique(matched * (count.max() + 1) + count, return_inverse=True) if count.max() > 1 or own.max() > 1 else (np.array([1, 3]), matched)
+    x, y = np.divmod(code, count.max() + 1)
+    held = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * len(code) + kind, minlength=len(sizes) * len(code)).reshape(len(sizes), -1)
+    weight, n = np.unique(own, return_counts=True)
+    missing = n - held @ (x[:, None] == weight)  # the one's elements that an other lacks
+    held, x, y = np.hstack([held, missing]), np.append(x, weight), np.append(y, np.zeros(len(weight), y.dtype))
+    both = (x > 0) & (y > 0)
+    total = held @ np.maximum(x[:, None] / x[both], y[:, None] / y[both])
+    return (held[:, both] / np.maximum(total, 1e-300)).sum(axis=1)
+
+
 def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Links that connect classes within bands; pairs whose classes are connected by then are not compared."""
     for rows in whole_units(batches, ["band"]):
@@ -167,8 +185,7 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
         owner, gram, count = shingles(hash_words(texts, BETWEEN_SPACES))
         different, gram = np.unique(gram, return_inverse=True)
         start = np.searchsorted(owner, np.arange(len(ids) + 1))
-        size, repeats = np.diff(start), np.bincount(owner, count > 1, len(ids)) > 0
-        marked = np.zeros(len(different), np.int32)
+        size, marked = np.diff(start), np.zeros(len(different), np.int64)
         for a, b in pairs(rows, ["band"]):
             apart = label[a] != label[b]
             a, b = a[apart], b[apart]
@@ -179,14 +196,11 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
                 others = others[label[others] != label[x]]
                 if not len(others):
                     continue
-                own = gram[start[x] : start[x + 1]]
-                marked[own] = 1
-                both = np.add.reduceat(marked[gram[np.repeat(start[others], size[others]) + runs(size[others])]], np.cumsum(size[others]) - size[others])
-                marked[own] = 0
-                value = both / (size[x] + size[others] - both)
-                weighted = np.flatnonzero((repeats[others] | repeats[x]) & (both > 0))
-                if len(weighted):  # where runs of words repeat, the weights count
-                    value[weighted] = similarities(texts.take(pa.array([x] * len(weighted))), texts.take(pa.array(others[weighted])))
+                own = slice(start[x], start[x + 1])
+                marked[gram[own]] = count[own]
+                at = np.repeat(start[others], size[others]) + runs(size[others])
+                value = _similar_to_one(count[own], marked[gram[at]], count[at], size[others])
+                marked[gram[own]] = 0
                 near = others[value >= similarity]
                 if len(near):
                     yield pa.RecordBatch.from_arrays([pa.array(ids[[x] * len(near)]), pa.array(ids[near])], ["a", "b"])
