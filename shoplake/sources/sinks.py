@@ -84,7 +84,12 @@ def upsert_snapshot(spark: SparkSession, table_dir: str, batch_id: int, changes:
     rows = changes if previous is None else previous.unionByName(changes)
     rank = Window.partitionBy(*key).orderBy(*newest_first)
     current = rows.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank")
-    writer = current.write.mode("overwrite")
+    write_snapshot(current, table_dir, batch_id, partition_by)
+
+
+def write_snapshot(rows: DataFrame, table_dir: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write a whole keyed table as the snapshot of a batch, replacing an earlier attempt of it."""
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{table_dir}/batch={batch_id}")
