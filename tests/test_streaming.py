@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import applog, cdc
+from shoplake.operators import applog, cdc, orders
 from shoplake.sources import sinks
 from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.streaming.applog_jobs import first_visits_stream
-from shoplake.streaming.order_jobs import first_order_stream
+from shoplake.streaming.order_jobs import PAIR_COLUMNS, first_order_stream, pairs_stream, wide_stream
 from shoplake.streaming.cdc_jobs import route_binlog_stream, sync_dimension_stream
 from shoplake.operators import dimensions as dims
 
@@ -133,3 +133,55 @@ def test_visits_up_to_three_days_late_are_kept(spark, work):
         os.utime(f"{work}/app_log.parquet/part-{i}.parquet", (i + 1, i + 1))
     first_visits_stream(read_table_stream(spark, work, "app_log", max_files_per_trigger=1), f"{work}/index", f"{work}/ck")
     assert {r.mid for r in spark.read.parquet(f"{work}/index").collect()} == {"m0", "m1", "m2"}
+
+
+def order_change(offset, order_id, created, total):
+    return offset, ('{"database":"shopdb","table":"order_info","type":"insert","ts":%d,"data":{"id":%d,"user_id":1,"order_status":"1001",'
+                    '"create_time":"%s","operate_time":"%s","final_total_amount":%s}}' % (offset, order_id, created, created, total))
+
+
+def line_change(offset, line_id, order_id, created):
+    return offset, ('{"database":"shopdb","table":"order_detail","type":"insert","ts":%d,"data":{"id":%d,"order_id":%d,"sku_id":1,'
+                    '"order_price":5.00,"sku_num":1,"create_time":"%s"}}' % (offset, line_id, order_id, created))
+
+
+def change_files(spark, folder, batches):
+    """One file per batch of made-up changes, in order."""
+    os.makedirs(f"{folder}/binlog_events.parquet")
+    for i, changes in enumerate(batches):
+        rows = [(0, offset, dt.datetime(2026, 3, 2, 0, i), value) for offset, value in changes]
+        path = f"{folder}/binlog_events.parquet/part-{i}.parquet"
+        spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_time timestamp, value string").toPandas() \
+            .to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (i + 1, i + 1))
+    return read_table_stream(spark, folder, "binlog_events", max_files_per_trigger=1)
+
+
+def test_wide_table_follows_moved_lines_and_changed_orders(spark, work):
+    noon, later = "2026-03-02 12:00:00", "2026-03-02 12:01:00"
+    feed = change_files(spark, work, [
+        [order_change(1, 1, noon, 10), order_change(2, 2, noon, 20), line_change(3, 7, 1, noon), line_change(4, 8, 1, noon)],
+        [line_change(5, 8, 2, noon)],  # moves to the other order
+        [order_change(6, 1, later, 10)],  # now a minute from its line
+    ])
+    wide_stream(feed, f"{work}/out")
+    wide = sinks.read_snapshot(spark, f"{work}/out/wide").select("order_detail_id", "order_id", "final_detail_amount").collect()
+    assert [tuple(map(int, r)) for r in wide] == [(8, 2, 20)]
+    assert spark.read.parquet(f"{work}/out/spu_totals").agg(F.sum("amount")).first()[0] == 20
+    audit = spark.read.parquet(f"{work}/out/audit").orderBy("batch_id").collect()
+    assert [(r.joined_rows, r.distinct_rows) for r in audit] == [(2, 2), (1, 1), (0, 0)]
+
+
+def test_order_line_pairs_do_not_depend_on_batches(spark, sf_small, work):
+    split_table(sf_small, "binlog_events", 3, work, ["msg_partition", "msg_offset"])
+    feeds = [read_table_stream(spark, work, "binlog_events", max_files_per_trigger=1) for _ in range(2)]
+    pairs_stream(*feeds, f"{work}/out")
+    got = spark.read.parquet(f"{work}/out/pairs").select(*PAIR_COLUMNS)
+    env = cdc.envelopes(read_table(spark, sf_small, "binlog_events"))
+    o, d = orders.order_versions(env).alias("o"), orders.detail_versions(env).alias("d")
+    expected = o.join(d, F.expr("o.id = d.order_id and abs(timestampdiff(microsecond, o.create_time, d.create_time)) <= 10000000"))
+    positions = {tuple(r) for r in expected.select("o.msg_partition", "o.msg_offset", "d.msg_partition", "d.msg_offset").collect()}
+    rows = [tuple(r)[:4] for r in got.collect()]
+    assert len(rows) == len(set(rows)) > 100 and set(rows) == positions
+    counts = spark.read.parquet(f"{work}/out/pair_counts").agg(F.sum("joined_rows"), F.sum("kept_rows")).first()
+    assert tuple(counts) == (len(rows), got.select("order_detail_id").distinct().count())
