@@ -111,17 +111,18 @@ def nearest(index: ToxicityIndex, query: np.ndarray, k: int = NEIGHBOURS) -> tup
     weights, n = query[terms], len(index.ids)
     bounds = weights @ index.block_max[terms]
     order = np.argsort(-bounds, kind="stable")
-    found, scores, least = [], [], -1.0
-    for lo in range(0, len(order), 8):
-        if bounds[order[lo]] < least - 1e-6:
-            break
-        at = (order[lo : lo + 8, None] * BLOCK + np.arange(BLOCK)).ravel()
+    found, scores, best, least = [], [], np.zeros(0), -1.0
+    lo, blocks = 0, 8
+    while lo < len(order) and bounds[order[lo]] >= least - 1e-6:
+        at = (order[lo : lo + blocks, None] * BLOCK + np.arange(BLOCK)).ravel()
         at = at[at < n]
         found.append(at)
         scores.append(weights @ index.postings[np.ix_(terms, at)])
-        together = np.concatenate(scores)
-        if len(together) >= k:
-            least = np.partition(together, -k)[-k]
+        best = np.concatenate([best, scores[-1]])
+        if len(best) >= k:
+            best = np.partition(best, -k)[-k:]
+            least = best[0]
+        lo, blocks = lo + blocks, blocks * 2  # many ties take few turns
     at, score = np.concatenate(found), np.concatenate(scores)
     near = score >= least - 1e-6
     return at[near], score[near]
