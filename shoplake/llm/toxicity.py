@@ -49,7 +49,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
     """
     chosen = sample_ids(labels, label, sample_rows, doc_id)
     examples = (docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null")
-                .join(F.broadcast(chosen.select("id", "label")), "id").select("id", "label", "text"))
+                .join(F.broadcast(chosen.select("id", "label")), "id").select("id", "label", "text").persist())  # at most 2 * sample_rows texts, read three times
     totals = {r.label: r["count"] for r in labels.select(F.col(label).cast("int").alias("label")).groupBy("label").count().collect()}
     seen = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
     n, toxic = sum(seen.values()), seen.get(1, 0)
@@ -69,6 +69,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), made], ["id", "label", "vector"])
 
     rows = examples.mapInArrow(vectors, "id long, label int, vector binary").toPandas()
+    examples.unpersist()
     grid = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(len(rows), len(idf))
     # Examples with the same strongest term stand together, which makes the block maxima tell more.
     order = np.lexsort((rows["id"], grid.max(axis=1), grid.argmax(axis=1))) if len(rows) else np.zeros(0, int)
@@ -85,9 +86,9 @@ def _words_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             words = hash_words(part.column("text"), LETTERS_AND_DIGITS)
             toxic = part.column("label").to_numpy() == 1
-            pair = np.unique(np.rec.fromarrays([words.hashes, words.texts()], names="word,text"))
-            word, at = np.unique(pair.word, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.bincount(at, toxic[pair.text], len(word)).astype(np.int64)),
+            word, at = np.unique(words.hashes, return_inverse=True)
+            at, text = np.divmod(np.unique(at * len(toxic) + words.texts()), len(toxic))
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.bincount(at, toxic[text], len(word)).astype(np.int64)),
                                               pa.array(np.bincount(at, minlength=len(word)).astype(np.int64))], ["word", "toxic", "texts"])
 
 
