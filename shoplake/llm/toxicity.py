@@ -29,7 +29,7 @@ BLOCK = 64
 
 @dataclass(frozen=True)
 class ToxicityIndex:
-    """Postings by term and example; the last term stands for all other words."""
+    """Postings by term, block and example; the last term stands for all other words, and the last block is filled up with zeros."""
 
     terms: np.ndarray  # sorted word hashes
     idf: np.ndarray
@@ -73,8 +73,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
     grid = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(len(rows), len(idf))
     # Examples with the same strongest term stand together, which makes the block maxima tell more.
     order = np.lexsort((rows["id"], grid.max(axis=1), grid.argmax(axis=1))) if len(rows) else np.zeros(0, int)
-    postings = np.ascontiguousarray(grid[order].T)
-    block_max = np.maximum.reduceat(postings, np.arange(0, len(order), BLOCK), axis=1) if len(order) else postings
+    postings = np.ascontiguousarray(np.pad(grid[order], ((0, -len(order) % BLOCK), (0, 0))).T).reshape(len(idf), -1, BLOCK)
+    block_max = postings.max(axis=2)
     label_of = rows["label"].to_numpy(np.int64)[order]
     weight = np.array([totals.get(k, 0) / max(1, seen.get(k, 0)) for k in (0, 1)])
     return ToxicityIndex(terms, idf, postings, block_max, rows["id"].to_numpy(np.int64)[order], label_of, weight[label_of] if len(order) else np.zeros(0))
@@ -111,21 +111,18 @@ def nearest(index: ToxicityIndex, query: np.ndarray, k: int = NEIGHBOURS) -> tup
     terms = np.flatnonzero(query)
     weights, n = query[terms], len(index.ids)
     bounds = weights @ index.block_max[terms]
-    order = np.argsort(-bounds, kind="stable")
-    found, scores, best, least = [], [], np.zeros(0), -1.0
-    lo, blocks = 0, 8
-    while lo < len(order) and bounds[order[lo]] >= least - 1e-6:
-        at = (order[lo : lo + blocks, None] * BLOCK + np.arange(BLOCK)).ravel()
-        at = at[at < n]
-        found.append(at)
-        scores.append(weights @ index.postings[np.ix_(terms, at)])
-        best = np.concatenate([best, scores[-1]])
-        if len(best) >= k:
-            best = np.partition(best, -k)[-k:]
-            least = best[0]
-        lo, blocks = lo + blocks, blocks * 2  # many ties take few turns
-    at, score = np.concatenate(found), np.concatenate(scores)
-    near = score >= least - 1e-6
+
+    def cosines(blocks: np.ndarray) -> np.ndarray:
+        return weights @ index.postings[terms[:, None], blocks].reshape(len(terms), -1)
+
+    def kth(scores: np.ndarray) -> float:
+        return np.partition(scores, -k)[-k] if len(scores) >= k else -1.0
+
+    # The most promising blocks give a cosine that the k-th nearest reaches at least; blocks bounded below it are skipped.
+    blocks = np.flatnonzero(bounds >= kth(cosines(np.argsort(-bounds, kind="stable")[: 2 + k // BLOCK])) - 1e-6)
+    at, score = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel(), cosines(blocks)
+    at, score = at[at < n], score[at < n]
+    near = score >= kth(score) - 1e-6
     return at[near], score[near]
 
 
