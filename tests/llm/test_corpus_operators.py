@@ -112,7 +112,7 @@ def test_quality_and_toxicity_on_new_texts(spark):
     index = toxicity.train(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int"))
     got = toxicity.with_toxicity(docs, index).where("doc_id >= 160").collect()
     assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in got if r.doc_id < 900) and len(got) == 82
-    query = index.postings[:, 3]
+    query = index.postings[:, 0, 3]
     exact = np.sort((query @ index.postings.reshape(len(query), -1))[: len(index.ids)])[::-1][: toxicity.NEIGHBOURS]
     assert np.allclose(np.sort(toxicity.nearest(index, query)[1])[::-1][: len(exact)], exact, atol=1e-5)
 
