@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from shoplake.llm.frames import sample_ids, with_text_columns
+from shoplake.llm.frames import clear_labels, sample_ids, with_text_columns
 from shoplake.llm.words import text_bytes
 
 SEGMENT_BYTES = 2048
@@ -37,8 +37,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
     """Fit dictionaries and curve on labelled documents (label 1 good, 0 bad).
 
     At most `sample_rows` documents of each label are used, half of them for the
-    dictionaries and half for the curve, chosen by a hash of the id. Null texts
-    are left out. Without examples of both labels every text scores 0.5.
+    dictionaries and half for the curve, chosen by a hash of the id. On the curve
+    each stands for as many labelled documents as it was drawn from, so scores do not
+    depend on how many there are. Null texts are left out. Without examples of both labels every text scores 0.5.
     """
     chosen = sample_ids(labels, label, sample_rows, doc_id)
     examples = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
@@ -52,7 +53,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
         for value in (0, 1))
     sizes = with_text_columns(examples.where("for_curve").select("label", "text"), "per_byte double, ratio double",
                               lambda rows: _measures(rows.column("text"), dictionaries)).drop("text").toPandas()
-    return QualityModel(dictionaries, _curve(sizes[["per_byte", "ratio"]].to_numpy(), sizes["label"].to_numpy()))
+    labelled = {r.label: r["count"] for r in clear_labels(labels, label, doc_id).groupBy("label").count().collect()}
+    stands_for = sizes["label"].map({value: max(1.0, n / sample_rows) for value, n in labelled.items()})
+    return QualityModel(dictionaries, _curve(sizes[["per_byte", "ratio"]].to_numpy(), sizes["label"].to_numpy(), stands_for.to_numpy(float)))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -113,17 +116,25 @@ def _measures(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> list[pa.Arr
     return [pa.array(per_byte), pa.array(ratio)]
 
 
-def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression by Newton's method with a slight pull of the slopes towards zero."""
+def _curve(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression, with each row counted so many times, by Newton's method with a slight pull of the slopes towards zero."""
     if len(np.unique(y)) < 2:
         return 0.0, 0.0, 0.0
-    scale = np.maximum(x.std(axis=0), 1e-9)
-    rows = np.column_stack([np.ones(len(x)), x / scale])
+    centre, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
+    rows = np.column_stack([np.ones(len(x)), (x - centre) / scale])
     weights, pull = np.zeros(3), np.diag([1e-6, 0.1, 0.1])
+
+    def loss(weights: np.ndarray) -> float:
+        z = rows @ weights
+        return float(times @ (np.logaddexp(0, z) - y * z) + weights @ pull @ weights / 2)
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + pull, rows.T @ (y - p) - pull @ weights)
-        weights = weights + np.clip(step, -3, 3)
+        step = np.linalg.solve((rows * (times * p * (1 - p))[:, None]).T @ rows + pull, rows.T @ (times * (y - p)) - pull @ weights)
+        while np.abs(step).max() >= 1e-6 and loss(weights + step) > loss(weights):
+            step /= 2  # a full step can overshoot
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return float(weights[0]), *(float(w) for w in weights[1:] / scale)
+    slopes = weights[1:] / scale
+    return float(weights[0] - slopes @ centre), *(float(w) for w in slopes)

@@ -40,16 +40,21 @@ def remainder(id_column: str | Column, divisor: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % divisor
 
 
+def clear_labels(labels: DataFrame, label: str, doc_id: str = "doc_id") -> DataFrame:
+    """`id` and `label`, 0 or 1, without ids that are null or carry contradicting labels."""
+    return (labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+            .where("id is not null and label in (0, 1)")
+            .groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
+            .where("label = most").select("id", "label"))
+
+
 def sample_ids(labels: DataFrame, label: str, rows: int, doc_id: str = "doc_id") -> DataFrame:
     """Up to `rows` ids of each label 0 and 1, spread evenly by hash, always the same ones.
 
-    Ids that are null or carry contradicting labels are left out. The result has
-    at most 2 * rows rows, so it may be broadcast.
+    Only clear labels count. The result has at most 2 * rows rows, so it may be
+    broadcast.
     """
-    clear = (labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-             .where("id is not null and label in (0, 1)")
-             .groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-             .where("label = most").select("id", "label", F.xxhash64("id").alias("place")))
+    clear = clear_labels(labels, label, doc_id).withColumn("place", F.xxhash64("id"))
     parts = [clear.where(F.col("label") == value).orderBy("place", "id").limit(rows) for value in (0, 1)]
     return parts[0].unionAll(parts[1])
 

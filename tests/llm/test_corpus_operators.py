@@ -131,6 +131,16 @@ def test_longest_url_rule_wins(spark):
     assert [r.verdict for r in got] == ["block", "allow", "allow", "allow", "block", "allow", "allow", "allow"]
 
 
+def test_quality_does_not_depend_on_the_sample_size(spark):
+    pick = random.Random(8)
+    common = some_words(pick, 60)
+    text = lambda good: " ".join(pick.choice(common) if pick.random() < 0.8 else f"{'good' if good else 'bad'}{pick.randrange(40)}" for _ in range(12))
+    rows = [(i, text((i % 7 > 0) ^ (pick.random() < 0.1)), int(i % 7 > 0)) for i in range(2800)]
+    docs = spark.createDataFrame(rows, DOCS + ", quality int")
+    means = [compression_quality.with_quality(docs, compression_quality.train(docs, docs, sample_rows=n)).agg(F.avg("score")).first()[0] for n in (4000, 300)]
+    assert means == [pytest.approx(6 / 7, abs=0.04)] * 2
+
+
 def test_mix_comes_near_its_targets(spark):
     pick = random.Random(5)
     rows = [(i, " ".join(["w"] * pick.randrange(1, 90)), None if i % 9 == 0 else "abc"[min(2, i % 7)]) for i in range(400)] + [(900, None, "a"), (901, "", "lone")]
