@@ -84,12 +84,11 @@ def _put_back(value: Column, digits: Column) -> Column:
 
 
 def _number(key: str, value: Column) -> Column:
-    """The distance of the last digit from the valid check digit stays, so valid numbers stay valid and others do not become so."""
+    """Numbers with a valid check digit are permuted among themselves; others are no card or account numbers and give null."""
     digits = _digits(value)
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new = permuted_digits(key, "number", body)
-    off = F.right(digits, F.lit(1)).cast("int") + 10 - luhn_digit(body)
-    return _put_back(value, F.concat(new, ((luhn_digit(new) + off) % 10).cast("string")))
+    return F.when(F.right(digits, F.lit(1)).cast("int") == luhn_digit(body), _put_back(value, F.concat(new, luhn_digit(new).cast("string"))))
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -107,8 +106,8 @@ def _ip(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    """Dates that do not exist, or lie outside 1800 to 2199, stay as they are."""
-    out = value
+    """Dates that do not exist, or lie outside 1800 to 2199, give null."""
+    out = F.lit(None).cast("string")
     for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         a, b = permuted(key, F.lit("date"), F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], *map(F.lit, DAY_PARTS))
@@ -132,7 +131,7 @@ def _secret(key: str, value: Column) -> Column:
 
 
 def pseudonym(key: str, value: Column) -> Column:
-    """The pseudonym of one value that the patterns found."""
+    """The pseudonym of one value that the patterns found, or null if it only looks like personal data."""
     whole = {k: value.rlike(f"^(?:{p})$") for k, p in PATTERNS.items()}
     return (F.when(whole["mail"], _mail(key, value)).when(whole["secret"], _secret(key, value))
             .when(whole["ip"], _ip(key, value)).when(whole["date"], _date(key, value))
@@ -147,9 +146,11 @@ def with_pseudonyms(docs: DataFrame, key: str, text: str = "text", found: str |
     the key can undo the permutations, so keep it apart from the data.
     """
     values = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    gaps = F.split(F.col(text), ANY, -1)
-    replaced = F.array_join(F.zip_with(gaps, F.transform(values, lambda v: pseudonym(key, v)),
-                                       lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     some = F.col(text).rlike("[0-9@=:]")  # all such data has one of these
-    count = {found: F.when(some, F.size(values)).otherwise(F.lit(0)).cast("long")} if found else {}
-    return docs.withColumns(count | {text: F.when(some, replaced).otherwise(F.col(text))})
+    pairs = f"{text} {found} pairs"  # a column of its own, so that text and count share the work
+    paired = docs.withColumn(pairs, F.when(some, F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new")))))
+    replaced = F.array_join(F.zip_with(F.split(F.col(text), ANY, -1), F.col(pairs),
+                                       lambda gap, pair: F.concat(gap, F.coalesce(pair["new"], pair["old"], F.lit("")))), "")
+    real = F.size(F.filter(pairs, lambda pair: pair["new"].isNotNull()))
+    count = {found: F.when(F.col(pairs).isNotNull(), real).otherwise(F.lit(0)).cast("long")} if found else {}
+    return paired.withColumns(count | {text: F.when(F.col(pairs).isNotNull(), replaced).otherwise(F.col(text))}).drop(pairs)

@@ -91,6 +91,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}, .* on \d{4}-\d\d-\d\d", got[1].text)
 
 
+def test_numbers_without_a_valid_check_digit_stay(spark):
+    # Numbers are made up.
+    rows = [(1, "order 4111111111111112 of 2024-13-45"), (2, "4111111111111112, 4111 1111 1111 1111.")]
+    got = {r.doc_id: r for r in pseudonyms.with_pseudonyms(spark.createDataFrame(rows, DOCS), "key", found="n").collect()}
+    assert (got[1].text, got[1].n, got[2].n) == (rows[0][1], 0, 1)
+    assert got[2].text.startswith("4111111111111112, ") and "4111 1111 1111 1111" not in got[2].text
+
+
 def test_digits_are_permuted_without_collision(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permuted_digits("key", "test", F.col("d")).alias("p")).distinct().count() == 1000
