@@ -19,7 +19,7 @@ FIRST_DAY, DAY_PARTS = "1800-01-01", (189, 773)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\s{0,3}[=:]\s{0,3}[\"'][^\"'\s]{6,200}[\"'])",
+    "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\s{0,3}[=:]\s{0,3}[\"'][^\"'\s]{6,}+[\"'])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-])",
@@ -127,7 +127,7 @@ def _secret(key: str, value: Column) -> Column:
     start = F.regexp_extract(value, "^[^\"']*[\"']", 0)
     size = F.length(value) - F.length(start) - 1
     inside = F.substr(value, F.length(start) + 1, size)
-    return F.concat(start, F.substr(F.repeat(_keyed(key, F.lit("secret"), inside), F.lit(4)), F.lit(1), size), F.right(value, F.lit(1)))
+    return F.concat(start, F.substr(F.repeat(_keyed(key, F.lit("secret"), inside), F.ceil(size / 64).cast("int")), F.lit(1), size), F.right(value, F.lit(1)))
 
 
 def pseudonym(key: str, value: Column) -> Column:

@@ -99,6 +99,13 @@ def test_numbers_without_a_valid_check_digit_stay(spark):
     assert got[2].text.startswith("4111111111111112, ") and "4111 1111 1111 1111" not in got[2].text
 
 
+def test_secrets_of_any_length_are_replaced(spark):
+    # The secrets are made up.
+    rows = [(n, f"token = '{'aB3.' * (n // 4)}' end") for n in (8, 200, 204, 40_000)]
+    for r in pseudonyms.with_pseudonyms(spark.createDataFrame(rows, DOCS), "key", found="n").collect():
+        assert r.n == 1 and re.fullmatch(r"token = '[0-9a-f]+' end", r.text) and len(r.text) == r.doc_id + 14
+
+
 def test_digits_are_permuted_without_collision(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permuted_digits("key", "test", F.col("d")).alias("p")).distinct().count() == 1000
