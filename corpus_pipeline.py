@@ -45,8 +45,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix takes from, with `size`, `source_size`, `target` and `taken` in words."""
-    taken = source_mix.words_taken(spark, docs).where("taken > 0")
-    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns], "size", "source_size", "target", "taken")
+    # Ids can be null or repeated, so each row gets a key; it is stored, since it would not be the same when computed again.
+    keyed = stored(spark, docs.withColumn("mix_row", F.monotonically_increasing_id()))
+    taken = source_mix.words_taken(spark, keyed, row="mix_row").where("taken > 0").drop("doc_id")
+    return keyed.join(taken, "mix_row").select(*docs.columns, "size", "source_size", "target", "taken")
 
 
 STAGES = [

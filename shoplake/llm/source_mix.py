@@ -25,14 +25,15 @@ MOST_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def sizes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+def sizes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source", row: str | None = None) -> DataFrame:
     """`doc_id`, `copy`, `source` and `size`, the number of words between white space (null text: 0).
 
-    `copy` tells rows of the same id apart.
+    `copy` tells rows of the same id apart. `row` names a column to keep.
     """
+    kept = [row] if row else []
     counted = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                          F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    return counted.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size")))
+                          F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *kept)
+    return counted.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size", *kept)))
 
 
 def source_targets(spark: SparkSession, sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
@@ -133,12 +134,13 @@ def mix_plan(spark: SparkSession, sized: DataFrame, targets: DataFrame, slots: i
 
 def words_taken(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), slots: int = SLOTS,
                 most_passes: int = MOST_PASSES, seed: int = 0, text: str = "text", doc_id: str = "doc_id",
-                source: str = "source") -> DataFrame:
+                source: str = "source", row: str | None = None) -> DataFrame:
     """Per document: `doc_id`, `size`, `source_size`, `target` of its source, and `taken`, the words the mix takes of it.
 
-    Repeats count, so `taken` can be up to `most_passes` times `size`.
+    Repeats count, so `taken` can be up to `most_passes` times `size`. `row` names a
+    column to keep, by which rows of the same id or without one can be told apart.
     """
-    sized = stored(spark, sizes(docs, text, doc_id, source))
+    sized = stored(spark, sizes(docs, text, doc_id, source, row))
     targets = source_targets(spark, sized, weights, most_passes)
     taken = (mix_plan(spark, sized, targets, slots, most_passes, seed)
              .groupBy("doc_id", "copy").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken")))
@@ -146,4 +148,4 @@ def words_taken(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
     return (sized.withColumn("key", _key(F.col("source")))
             .join(F.broadcast(targets.withColumn("key", _key(F.col("source"))).drop("source")), "key")
             .join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), *([row] if row else [])))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplake.llm import (compression_quality, decontamination, languages, near_duplicates, pseudonyms, source_mix, suffix_tree_lm,
                           toxicity, url_rules, vector_duplicates, words)
 
@@ -169,6 +170,13 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(taken[source] - got[i].target) <= 0.01 * got[i].target + 5
 
 
+def test_mix_keeps_rows_with_null_or_repeated_ids(spark):
+    rows = [(None if i < 5 else 7 if i < 12 else i, " ".join(["w"] * (i + 1)), "a") for i in range(30)]
+    got = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS + ", source string"), "").collect()
+    assert sorted(r.text for r in got) == sorted(t for _, t, _ in rows)
+    assert all(r.size == r.taken == len(r.text.split()) for r in got)
+
+
 def test_near_vectors_match_all_pairs(spark):
     pick = np.random.default_rng(6)
     base = pick.standard_normal((300, 32))
