@@ -207,6 +207,13 @@ def test_language_model_scores_whole_texts(spark):
     assert all(got[i].score > got[i].base_score + 10 for i in range(40, 50))
 
 
+def test_frequent_words_are_counted_over_all_texts(spark):
+    rows = [(part, " ".join(["often"] * n + [f"w{part}_{i}" for i in range(100 - n)])) for part, n in enumerate((9, 16))]
+    docs = spark.createDataFrame(rows, DOCS).repartitionByRange(2, "doc_id")
+    often = words.hash_words(pa.array(["often"]), words.BETWEEN_SPACES).hashes[0]
+    assert often in suffix_tree_lm.train(docs, share=0.1).words
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS + ", lang string, source string")
     assert near_duplicates.near_duplicates(spark, docs).count() == 0
