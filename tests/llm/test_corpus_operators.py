@@ -207,6 +207,20 @@ def test_language_model_scores_whole_texts(spark):
     assert all(got[i].score > got[i].base_score + 10 for i in range(40, 50))
 
 
+def test_language_model_tasks_see_one_chunk_each(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "CHUNK_BYTES", 500)
+    whole, most = suffix_tree_lm._scored, 60
+
+    def scored(chunk, looked_up):
+        assert chunk.num_rows == 1 and len(chunk.column("ids")[0]) <= most
+        return whole(chunk, looked_up)
+
+    monkeypatch.setattr(suffix_tree_lm, "_scored", scored)
+    rows = [(i, "the same words") for i in range(1000)]
+    got = suffix_tree_lm.with_probabilities(spark, spark.createDataFrame(rows, DOCS), "true").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1000)) and {(r.n_known, r.train_tokens) for r in got} == {(4, 4000)}
+
+
 def test_frequent_words_are_counted_over_all_texts(spark):
     rows = [(part, " ".join(["often"] * n + [f"w{part}_{i}" for i in range(100 - n)])) for part, n in enumerate((9, 16))]
     docs = spark.createDataFrame(rows, DOCS).repartitionByRange(2, "doc_id")
