@@ -6,11 +6,14 @@ folds and score all documents, so the others show how well they do on new text.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplake.llm import (compression_quality, decontamination, languages, near_duplicates, pseudonyms, source_mix as mixing,
-                          suffix_tree_lm, toxicity, url_rules, vector_duplicates)
-from shoplake.llm.frames import remainder
+from shoplake.llm import (compression_quality, decontamination, languages, near_duplicates, phrases, pseudonyms, source_mix as mixing,
+                          suffix_tree_lm, token_alignment as alignment, toxicity, url_rules, vector_duplicates, warc_archive)
+from shoplake.llm.frames import remainder, stored
+from shoplake.session import new_run_dir
 
 # Set this to a secret of your own; whoever knows it can undo the pseudonyms.
 PSEUDONYM_KEY_SETTING, PSEUDONYM_KEY = "spark.shoplake.pseudonymKey", "change me"
@@ -95,3 +98,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), remainder("doc_id", 5) == 1
     scored = suffix_tree_lm.with_probabilities(spark, docs, "crc32(cast(cast(doc_id as string) as binary)) % 5 <> 1")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into web archives that hold each payload once, and report the records read back."""
+    path = f"{new_run_dir(spark, 'archived_pages')}/warc"
+    warc_archive.write_archive(spark, _table(spark, folder, "pages"), path)
+    records = warc_archive.restored(spark, warc_archive.read_archive(spark, path), payload_bytes=F.octet_length("payload").cast("long"),
+                                    payload_digest=F.sha1("payload"))
+    return records.select(warc_archive.id_field("WARC-Record-ID").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          warc_archive.header_field("WARC-Type").alias("record_type"),
+                          warc_archive.id_field("WARC-Refers-To").cast("long").alias("refers_to"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language."""
+    return phrases.collocations(spark, _table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer and a sentence-piece model cut each document, and where they agree.
+
+    `tokenizers` is the folder of both files; the environment variable TOKENIZER_DIR names it by default.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabularies = alignment.read_vocabularies(f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    groups = alignment.with_token_groups(spark, _table(spark, folder, "documents").select("doc_id", "text"), vocabularies)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = stored(spark, groups.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")))
+    return (alignment.with_link_counts(spark, digested, vocabularies)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -61,10 +61,11 @@ _INVERSES = _powers(PIECE_BYTES + 1, pow(int(_BASE), -1, 1 << 64))
 
 
 class Words(NamedTuple):
-    """Words of a column of texts, in order; text i has words first[i] to first[i + 1]."""
+    """Words of a column of texts, in order; text i has words first[i] to first[i + 1], and word j begins at byte start[j]."""
 
     hashes: np.ndarray
     first: np.ndarray
+    start: np.ndarray | None = None
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -101,7 +102,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray, lower_word_bytes: bool =
         begins.append(start + lo)
         lo = hi
     begin = np.concatenate(begins) if begins else np.zeros(0, np.int64)
-    return Words(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.searchsorted(begin, at))
+    return Words(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.searchsorted(begin, at), begin)
 
 
 def _cut(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray, lo: int, hi: int) -> int:
