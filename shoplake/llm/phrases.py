@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shoplake.llm.frames import stored
 from shoplake.llm.words import Words, byte_set, hash_words, mix, slices, text_bytes
 
-SLICE_BYTES = 8 << 20
-CHUNK = 1 << 21  # words worked through at once, so that memory does not follow the longest text
+SLICE_BYTES = 4 << 20
+CHUNK = 1 << 19  # words worked through at once, so that memory does not follow the longest text
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
 
