@@ -14,7 +14,6 @@ All pieces of a run of texts advance together, one array operation a step.
 from __future__ import annotations
 
 import json
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -24,14 +23,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplake.llm.frames import stored, with_text_columns
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+SLICE_LINKS = 1 << 20
 PIECE = 256  # merge steps of a piece
+
+# How a byte-level tokenizer cuts text before it merges bytes: contractions, then runs of letters, digits, signs and spaces.
+BEFORE_MERGING = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEYOND = np.iinfo(np.int64).max
 
 GROUP_COLUMNS = "n_a long, n_b long, n_groups long, groups string, links array<int>"
@@ -40,10 +43,9 @@ GROUP_COLUMNS = "n_a long, n_b long, n_groups long, groups string, links array<i
 class Vocabularies(NamedTuple):
     """A byte-level tokenizer A, a sentence-piece model B, and what their tokens stand for."""
 
-    a_file: str
-    b_file: bytes
     a_bytes: list[bytes]
     b_bytes: list[bytes]
+    b_file: bytes
     pairs: np.ndarray
 
     def pair_ids(self) -> tuple[np.ndarray, np.ndarray]:
@@ -59,13 +61,19 @@ def _byte_characters() -> dict[str, int]:
 
 
 def read_vocabularies(byte_level_file: str, sentence_piece_file: str) -> Vocabularies:
-    """Read both tokenizer files where the job starts; tasks get their contents, not the paths."""
+    """Read both tokenizer files where the job starts; tasks get their contents, not the paths.
+
+    A's entries must be numbered in the order of their merges, as is usual: then
+    the numbers alone say what merges first.
+    """
     with open(byte_level_file, encoding="utf-8") as file:
-        a_file = file.read()
+        described = json.load(file)
     with open(sentence_piece_file, "rb") as file:
         b_file = file.read()
-    described, of_character = json.loads(a_file), _byte_characters()
-    entries = described["model"]["vocab"]
+    entries, of_character = described["model"]["vocab"], _byte_characters()
+    merged = [entries["".join(m.split(" ") if isinstance(m, str) else m)] for m in described["model"]["merges"]]
+    if described["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError(f"{byte_level_file} is not a byte-level tokenizer with entries in the order of merges")
     added = {t["content"]: t["id"] for t in described.get("added_tokens", [])}
     a_bytes = [b""] * (1 + max(chain(entries.values(), added.values())))
     for entry, number in entries.items():
@@ -75,7 +83,7 @@ def read_vocabularies(byte_level_file: str, sentence_piece_file: str) -> Vocabul
     b_bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                else b"" if model.is_control(i) else model.id_to_piece(i).replace("▁", " ").encode()
                for i in range(model.get_piece_size())]
-    return Vocabularies(a_file, b_file, a_bytes, b_bytes, _possible_pairs(a_bytes, b_bytes))
+    return Vocabularies(a_bytes, b_bytes, b_file, _possible_pairs(a_bytes, b_bytes))
 
 
 def _possible_pairs(a_bytes: list[bytes], b_bytes: list[bytes]) -> np.ndarray:
@@ -124,9 +132,8 @@ class _Aligner:
     """Both tokenizers with the tables that turn ids into bytes and text; made once a task."""
 
     def __init__(self, vocabularies: Vocabularies):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.a = tokenizers.Tokenizer.from_str(vocabularies.a_file)
-        self.a.encode_special_tokens = True
+        ranks = {token: number for number, token in enumerate(vocabularies.a_bytes) if token}
+        self.a = tiktoken.Encoding("a", pat_str=BEFORE_MERGING, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.b_file)
         self.bytes = [pa.array(v, pa.large_binary()) for v in (vocabularies.a_bytes, vocabularies.b_bytes)]
         self.sizes = [np.array([len(t) for t in v]) for v in (vocabularies.a_bytes, vocabularies.b_bytes)]
@@ -137,7 +144,7 @@ class _Aligner:
     def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of all texts and their number in each text, by A and by B; both are 0 for texts that either changes."""
         spaced = [" " + t for t in texts]
-        lists = [[e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)], self.b.encode(texts, num_threads=1)]
+        lists = [[self.a.encode_ordinary(t) if len(t) > 1 else [] for t in spaced], self.b.encode(texts, num_threads=1)]
         wanted, whole, found = [t.encode() for t in spaced], np.array([bool(t) for t in texts], bool), []
         for side, of_text in enumerate(lists):
             counts = np.array([len(x) for x in of_text], np.int64)
@@ -216,12 +223,16 @@ def with_link_counts(spark: SparkSession, grouped: DataFrame, vocabularies: Voca
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, best = shared.value
         for batch in batches:
-            links = batch.column("links")
-            numbers = links.flatten().to_numpy()
-            at = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
-            sums = [np.concatenate([[0], np.cumsum(values[numbers], dtype=np.int64)])[at] for values in (best, frequency)]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(np.diff(x)) for x in (at, *sums)],
-                                             [f.name for f in kept] + new)
+            at = np.concatenate([[0], np.cumsum(batch.column("links").value_lengths().to_numpy())])
+            lo = 0
+            while lo < batch.num_rows:
+                hi = max(lo + 1, int(np.searchsorted(at, at[lo] + SLICE_LINKS, "right")) - 1)
+                part, of_row = batch.slice(lo, hi - lo), at[lo:hi + 1] - at[lo]
+                numbers = part.column("links").flatten().to_numpy()
+                sums = [np.concatenate([[0], np.cumsum(values[numbers], dtype=np.int64)])[of_row] for values in (best, frequency)]
+                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(np.diff(x)) for x in (of_row, *sums)],
+                                                 [f.name for f in kept] + new)
+                lo = hi
 
     return grouped.mapInArrow(count, StructType([*kept, *(StructField(name, LongType()) for name in new)]))
 
