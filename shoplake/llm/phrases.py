@@ -27,6 +27,7 @@ from shoplake.llm.frames import stored
 from shoplake.llm.words import Words, byte_set, hash_words, mix, slices, text_bytes
 
 SLICE_BYTES = 4 << 20
+SUMMED_ROWS = 1 << 21
 CHUNK = 1 << 19  # words worked through at once, so that memory does not follow the longest text
 LONGEST = 4
 UNKNOWN_LANGUAGE = "und"
@@ -137,6 +138,27 @@ def _slices(batches: Iterator[pa.RecordBatch], text: str, lang: str) -> Iterator
             yield data, languages, seeds, _runs(hash_words(part.column(text), _IN_WORD), data, seeds[names.indices.to_numpy()])
 
 
+def _summed(batches: Iterator[pa.RecordBatch], most_rows: int = SUMMED_ROWS) -> Iterator[pa.RecordBatch]:
+    """Add up `n` of rows that are equal otherwise, among about so many rows at once, so that fewer are shuffled."""
+    waiting: list[pa.RecordBatch] = []
+
+    def add_up() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(waiting)
+        keys = [name for name in table.column_names if name != "n"]
+        summed = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return summed.rename_columns({"n_sum": "n"}).select(table.column_names).to_batches(1 << 17)
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) > most_rows:
+            waiting = add_up()
+            if sum(b.num_rows for b in waiting) > most_rows // 2:
+                yield from waiting
+                waiting = []
+    if waiting:
+        yield from add_up()
+
+
 def _count_fingerprints(docs: DataFrame, text: str, lang: str, sizes: tuple[int, ...], part: int | None = None,
                         marks: Marks | None = None) -> DataFrame:
     """`fingerprint` and `n`, its occurrences, of phrases whose runs of `part` words are all marked."""
@@ -156,7 +178,7 @@ def _count_fingerprints(docs: DataFrame, text: str, lang: str, sizes: tuple[int,
                     once, n = np.unique(fingerprints, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
 
-    return docs.select(text, lang).mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    return docs.select(text, lang).mapInArrow(lambda batches: _summed(count(batches)), "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
 
 
 def _word_texts(run: _Run, data: np.ndarray) -> pa.DictionaryArray:
@@ -211,7 +233,7 @@ def _write_phrases(docs: DataFrame, text: str, lang: str, marks: list[tuple[tupl
                 for size, at, n, phrases in _phrases_of(run, data, spoken, shared.value):
                     yield rows(languages, spoken[at], phrases, size, n)
 
-    return docs.select(text, lang).mapInArrow(write, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return docs.select(text, lang).mapInArrow(lambda batches: _summed(write(batches)), "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -81,6 +81,20 @@ def test_words_with_one_fingerprint_are_still_told_apart(spark, monkeypatch):
     assert rows == {"a": 2, "b": 1, "c": 1, "a b": 1, "b a": 1, "a c": 1}
 
 
+def test_sums_do_not_depend_on_how_many_rows_wait():
+    batches = [phrases.pa.record_batch({"fingerprint": [i % 7, i % 5], "n": [1, 2]}) for i in range(50)]
+    expected = Counter()
+    for i in range(50):
+        expected[i % 7] += 1
+        expected[i % 5] += 2
+    for most in (1, 10, 1000):
+        got = Counter()
+        for batch in phrases._summed(iter(batches), most):
+            for row in batch.to_pylist():
+                got[row["fingerprint"]] += row["n"]
+        assert got == expected
+
+
 def test_empty_tables_and_rare_phrases_give_no_rows(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert phrases.collocations(spark, empty).count() == 0
