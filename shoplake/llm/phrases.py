@@ -27,9 +27,11 @@ from shoplake.llm.frames import stored
 from shoplake.llm.words import Words, byte_set, hash_words, mix, slices, text_bytes
 
 SLICE_BYTES = 4 << 20
-SUMMED_ROWS = 1 << 21
+COUNTED_AT_ONCE = 1 << 22
 CHUNK = 1 << 19  # words worked through at once, so that memory does not follow the longest text
 LONGEST = 4
+CELL_BITS = 30
+SHARES = 1024
 UNKNOWN_LANGUAGE = "und"
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -49,28 +51,28 @@ def _powers(base: int) -> np.ndarray:
 
 
 class Marks:
-    """A table of 16 MB, whatever the corpus: the bits of frequent fingerprints are set.
+    """A table of 16 MB, whatever the corpus, in which the bits of frequent fingerprints are set.
 
     Others may share a bit. They then cost a shuffled row more and change no result.
     """
 
     BITS = 27
 
-    def __init__(self, cells: np.ndarray, values: np.ndarray):
-        self.table = np.zeros(1 << (self.BITS - 6), np.uint64)
-        self.table[cells] = values.view(np.uint64)
+    def __init__(self, table: np.ndarray):
+        self.table = table
 
     @classmethod
-    def of(cls, frequent: DataFrame) -> Marks:
-        """Set the bits on Spark, 64 to a row, and fetch the rows: at most 2 ** 21 of them."""
-        place = F.shiftrightunsigned("fingerprint", 64 - cls.BITS)
-        found = (frequent.select(F.shiftright(place, 6).alias("cell"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - cls.BITS}) & 63 as int))").alias("bit"))
-                 .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
-        return cls(found.column("cell").to_numpy(), found.column("bits").to_numpy())
+    def of(cls, counted: DataFrame) -> Marks:
+        """Fetch the rows of `_mark_frequent`, 16 KB each and one a share at most."""
+        table = np.zeros((SHARES, (1 << cls.BITS) // SHARES // 8), np.uint8)
+        found = counted.toArrow()
+        for share, bits in zip(found.column("share").to_pylist(), found.column("bits").to_pylist()):
+            table[share] = np.frombuffer(bits, np.uint8)
+        return cls(table.reshape(-1))
 
     def has(self, fingerprints: np.ndarray) -> np.ndarray:
         place = fingerprints >> np.uint64(64 - self.BITS)
-        return (self.table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return (self.table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 class _Run(NamedTuple):
@@ -138,47 +140,67 @@ def _slices(batches: Iterator[pa.RecordBatch], text: str, lang: str) -> Iterator
             yield data, languages, seeds, _runs(hash_words(part.column(text), _IN_WORD), data, seeds[names.indices.to_numpy()])
 
 
-def _summed(batches: Iterator[pa.RecordBatch], most_rows: int = SUMMED_ROWS) -> Iterator[pa.RecordBatch]:
-    """Add up `n` of rows that are equal otherwise, among about so many rows at once, so that fewer are shuffled."""
-    waiting: list[pa.RecordBatch] = []
+def _mark_frequent(docs: DataFrame, text: str, lang: str, least: int, sizes: tuple[int, ...], part: int | None = None,
+                   marks: Marks | None = None) -> Marks:
+    """Mark phrases that occur `least` times, counting those whose runs of `part` words are all marked.
 
-    def add_up() -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(waiting)
-        keys = [name for name in table.column_names if name != "n"]
-        summed = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        return summed.rename_columns({"n_sum": "n"}).select(table.column_names).to_batches(1 << 17)
-
-    for batch in batches:
-        waiting.append(batch)
-        if sum(b.num_rows for b in waiting) > most_rows:
-            waiting = add_up()
-            if sum(b.num_rows for b in waiting) > most_rows // 2:
-                yield from waiting
-                waiting = []
-    if waiting:
-        yield from add_up()
-
-
-def _count_fingerprints(docs: DataFrame, text: str, lang: str, sizes: tuple[int, ...], part: int | None = None,
-                        marks: Marks | None = None) -> DataFrame:
-    """`fingerprint` and `n`, its occurrences, of phrases whose runs of `part` words are all marked."""
+    Fingerprints are counted by their first 30 bits, so sums may be too large but
+    never too small. Their range is cut into shares; a task sends its counts of a
+    share as one row, and the share's table of sums has a fixed size.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(marks)
+    in_share = CELL_BITS - SHARES.bit_length() + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, _, _, of_slice in _slices(batches, text, lang):
             for run in of_slice:
-                found = _fingerprints(run, sizes if part is None else (part, *sizes))
+                found = _fingerprints(run, sizes)
                 if part is not None:
                     # A phrase's last parts may begin beyond the words that the run owns.
-                    found[part] = _fingerprints(run._replace(owned=len(run.hashes)), (part,))[part]
+                    found |= _fingerprints(run._replace(owned=len(run.hashes)), (part,))
                 for size in sizes:
-                    fingerprints = found[size][1]
-                    if part is not None:
-                        fingerprints = fingerprints[_of_frequent_parts(found, len(run.hashes) + LONGEST, size, part, shared.value)]
-                    once, n = np.unique(fingerprints, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
+                    yield found[size][1] if part is None else found[size][1][
+                        _of_frequent_parts(found, len(run.hashes) + LONGEST, size, part, shared.value)]
+
+    def send(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        cells, n = np.unique(np.concatenate(waiting), return_counts=True)
+        n = np.minimum(n, least).astype(np.uint32)
+        at = np.searchsorted(cells, np.arange(SHARES + 1) << in_share)
+        rows = [(share, cells[x:y].tobytes(), n[x:y].tobytes()) for share, (x, y) in enumerate(zip(at[:-1], at[1:])) if x < y]
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
+                                           zip(zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.binary(), pa.binary()))], ["share", "cells", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for found in fingerprints(batches):
+            waiting.append((found >> np.uint64(64 - CELL_BITS)).astype(np.uint32))
+            if sum(map(len, waiting)) > COUNTED_AT_ONCE:
+                yield send(waiting)
+                waiting = []
+        if waiting:
+            yield send(waiting)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by share, so one table of sums is enough."""
+        sums, current = np.zeros(1 << in_share, np.uint32), None
+
+        def marked() -> pa.RecordBatch:
+            bits = (sums >= least).reshape(-1, 1 << (CELL_BITS - Marks.BITS)).any(axis=1)
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["share", "bits"])
+
+        for batch in batches:
+            for share, cells, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if share != current:
+                    if current is not None:
+                        yield marked()
+                    sums.fill(0)
+                    current = share
+                sums[np.frombuffer(cells, np.uint32) & np.uint32((1 << in_share) - 1)] += np.frombuffer(n, np.uint32)
+        if current is not None:
+            yield marked()
 
-    return docs.select(text, lang).mapInArrow(lambda batches: _summed(count(batches)), "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    counts = docs.select(text, lang).mapInArrow(count, "share int, cells binary, n binary")
+    return Marks.of(counts.repartition("share").sortWithinPartitions("share").mapInArrow(add_up, "share int, bits binary"))
 
 
 def _word_texts(run: _Run, data: np.ndarray) -> pa.DictionaryArray:
@@ -233,7 +255,7 @@ def _write_phrases(docs: DataFrame, text: str, lang: str, marks: list[tuple[tupl
                 for size, at, n, phrases in _phrases_of(run, data, spoken, shared.value):
                     yield rows(languages, spoken[at], phrases, size, n)
 
-    return docs.select(text, lang).mapInArrow(lambda batches: _summed(write(batches)), "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return docs.select(text, lang).mapInArrow(write, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -244,11 +266,11 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int = 30, text
     `size` 0 of each language holds its number of words. The texts are read four
     times, since each round needs the marks of the one before.
     """
-    common = F.col("n") >= least
-    words = Marks.of(_count_fingerprints(docs, text, lang, (1,)).where(common))
-    pairs = Marks.of(_count_fingerprints(docs, text, lang, (2,), 1, words).where(common))
-    longer = Marks.of(_count_fingerprints(docs, text, lang, (3, 4), 2, pairs).where(common))
-    return _write_phrases(docs, text, lang, [((1,), words), ((2,), pairs), ((3, 4), longer)]).where(common | (F.col("size") == 0))
+    words = _mark_frequent(docs, text, lang, least, (1,))
+    pairs = _mark_frequent(docs, text, lang, least, (2,), 1, words)
+    longer = _mark_frequent(docs, text, lang, least, (3, 4), 2, pairs)
+    counted = _write_phrases(docs, text, lang, [((1,), words), ((2,), pairs), ((3, 4), longer)])
+    return counted.where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, most: int = 2000, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -267,7 +289,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, most: in
     phrases = counted.where("size > 0").select("lang", "phrase", "n")
     found = counted.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
-    def part(first: str | Column, length: str | Column) -> Column:
+    def part(first: str, length: str) -> Column:
         return F.array_join(F.expr(f"slice(words, {first}, {length})"), " ")
 
     def count_of(name: str) -> DataFrame:

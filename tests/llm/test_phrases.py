@@ -44,8 +44,9 @@ def made_up_texts():
     return rows + [(None, "en"), ("", None), ("new york times " * 400, "en"), ("  ,, ", "fr"), ("new york times", "en"), ("new york times", "en")]
 
 
-@pytest.mark.parametrize("most", [5, 2000])
-def test_collocations_equal_a_plain_count(spark, most):
+@pytest.mark.parametrize("most, at_once", [(5, 1 << 22), (2000, 50)])
+def test_collocations_equal_a_plain_count(spark, monkeypatch, most, at_once):
+    monkeypatch.setattr(phrases, "COUNTED_AT_ONCE", at_once)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, text, lang, 1, "x", "y") for i, (text, lang) in enumerate(rows)], SCHEMA)
     got = phrases.collocations(spark, docs, least=4, most=most)
@@ -73,7 +74,7 @@ def test_words_with_one_fingerprint_are_still_told_apart(spark, monkeypatch):
     words = phrases.hash_words(phrases.pa.array(["a b a c"]), phrases._IN_WORD)
     data, _ = phrases.text_bytes(phrases.pa.array(["a b a c"]))
     run = next(phrases._runs(words, data, phrases.np.zeros(1, phrases.np.uint64)))
-    marks = phrases.Marks(phrases.np.array([0]), phrases.np.array([1]))
+    marks = phrases.Marks(phrases.np.array([1], phrases.np.uint8))
     rows = Counter()
     for _, _, n, texts in phrases._phrases_of(run, data, phrases.np.zeros(4, int), [((1, 2), marks)]):
         for phrase, times in zip(texts.to_pylist(), n.tolist()):
@@ -81,20 +82,6 @@ def test_words_with_one_fingerprint_are_still_told_apart(spark, monkeypatch):
     assert rows == {"a": 2, "b": 1, "c": 1, "a b": 1, "b a": 1, "a c": 1}
 
 
-def test_sums_do_not_depend_on_how_many_rows_wait():
-    batches = [phrases.pa.record_batch({"fingerprint": [i % 7, i % 5], "n": [1, 2]}) for i in range(50)]
-    expected = Counter()
-    for i in range(50):
-        expected[i % 7] += 1
-        expected[i % 5] += 2
-    for most in (1, 10, 1000):
-        got = Counter()
-        for batch in phrases._summed(iter(batches), most):
-            for row in batch.to_pylist():
-                got[row["fingerprint"]] += row["n"]
-        assert got == expected
-
-
 def test_empty_tables_and_rare_phrases_give_no_rows(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert phrases.collocations(spark, empty).count() == 0
