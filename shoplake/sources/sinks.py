@@ -1,4 +1,4 @@
-"""Job outputs: text exports, day partitions, keyed snapshots, indexes and per-batch totals.
+"""Job outputs: text exports, day partitions, keyed tables, indexes and per-batch totals.
 
 Every sink is idempotent for a rerun of the same input: a day partition, a
 batch's snapshot or a batch's totals is replaced, never appended to twice.
@@ -6,9 +6,11 @@ batch's snapshot or a batch's totals is replaced, never appended to twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.sources.keyed import KeyedTable
+
 
 def export_text(df: DataFrame, path: str, column: str = "text", max_files: int = 3) -> None:
     """Write one text line per row into at most ``max_files`` files.
@@ -48,51 +50,15 @@ def write_topics(df: DataFrame, path: str, topic_column: str = "topic") -> None:
     df.write.mode("append").partitionBy(topic_column).json(path)
 
 
-def _batch_dirs(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    ids = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def read_snapshot(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot of a keyed table, optionally older than ``before_batch``."""
-    ids = [i for i in _batch_dirs(spark, table_dir) if before_batch is None or i < before_batch]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{table_dir}/batch={ids[-1]}")
+    """The rows of a keyed table after its newest batch, or after the last one older than ``before_batch``."""
+    return KeyedTable(spark, table_dir, []).read(before_batch)
 
 
 def upsert_snapshot(spark: SparkSession, table_dir: str, batch_id: int, changes: DataFrame,
                     key: list[str], newest_first: list, partition_by: str | None = None) -> None:
-    """Insert or replace rows by ``key`` and write the result as the snapshot of ``batch_id``.
-
-    The previous snapshot is the newest one older than this batch, so a replayed
-    batch rebuilds the same snapshot.  ``newest_first`` orders competing rows of
-    one key; the first wins.  Plain Parquet has no in-place merge, so every
-    batch rewrites the table: right for dimensions, while a very large keyed
-    table wants a table format with ``MERGE``.
-    """
-    previous = read_snapshot(spark, table_dir, before_batch=batch_id)
-    rows = changes if previous is None else previous.unionByName(changes)
-    rank = Window.partitionBy(*key).orderBy(*newest_first)
-    current = rows.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank")
-    write_snapshot(current, table_dir, batch_id, partition_by)
-
-
-def write_snapshot(rows: DataFrame, table_dir: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write a whole keyed table as the snapshot of a batch, replacing an earlier attempt of it."""
-    writer = rows.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{table_dir}/batch={batch_id}")
+    """Insert or replace rows of a keyed table; see ``KeyedTable.upsert``. Older versions of its buckets stay."""
+    KeyedTable(spark, table_dir, key, partition_by=partition_by).upsert(batch_id, changes, newest_first)
 
 
 def append_new_documents(spark: SparkSession, index_dir: str, docs: DataFrame, key: list[str],

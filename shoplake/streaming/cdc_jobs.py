@@ -11,6 +11,7 @@ from shoplake.operators import cdc
 from shoplake.operators import dimensions as dims
 from shoplake.session import new_run_dir
 from shoplake.sources import sinks
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.tables import read_table_stream
 from shoplake.sources.topics import POSITION
 from shoplake.streaming.runner import for_each_batch
@@ -78,15 +79,15 @@ def dag_counts_stream(feed: DataFrame, out_dir: str, database: str = "flowmeta",
 
     Each batch adds its counts to those stored before it. Nothing expires.
     """
+    totals = KeyedTable(feed.sparkSession, f"{out_dir}/table", ["dag_id", "dt"], buckets=4, partition_by="dt")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         counts = cdc.dag_activity(cdc.dag_changes(cdc.envelopes(batch, dedup=False), database, table))
-        previous = sinks.read_snapshot(spark, f"{out_dir}/table", before_batch=batch_id)
+        previous = totals.read(batch_id, counts)
         if previous is not None:
             counts = (previous.select(*counts.columns).unionByName(counts).groupBy("dag_id", "dt")
                       .agg(F.sum("events").alias("events"), F.min("first_ts").alias("first_ts")))
-        sinks.upsert_snapshot(spark, f"{out_dir}/table", batch_id, counts.withColumn("_batch", F.lit(batch_id)),
-                              ["dag_id", "dt"], [F.col("_batch").desc()], partition_by="dt")
+        totals.upsert(batch_id, counts.withColumn("_batch", F.lit(batch_id)), [F.col("_batch").desc()])
 
     for_each_batch(feed, handle, f"{out_dir}/_checkpoints/counts", positions=f"{out_dir}/_positions/counts")
 
@@ -106,14 +107,14 @@ def sync_dimension_stream(feed: DataFrame, out_dir: str, table: str, key_path: s
     Deletes and empty rows change nothing.  ``enrich(versions, envelopes,
     out_dir, batch_id)`` may add derived columns before the upsert.
     """
+    dimension = KeyedTable(feed.sparkSession, f"{out_dir}/table", [key])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         env = cdc.envelopes(batch, dedup=False)
         versions = rows(dims.table_versions(env, table, key_path))
         if enrich is not None:
             versions = enrich(versions, env, out_dir, batch_id)
-        sinks.upsert_snapshot(spark, f"{out_dir}/table", batch_id, versions, [key],
-                              [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc()])
+        dimension.upsert(batch_id, versions, [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc()])
 
     for_each_batch(feed, handle, f"{out_dir}/_checkpoints/{table}",
                    positions=f"{out_dir}/_positions/{table}")

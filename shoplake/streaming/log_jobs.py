@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import behavior
 from shoplake.session import new_run_dir
 from shoplake.sources import sinks
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.streaming.runner import day_end, for_each_batch
 
@@ -31,9 +32,10 @@ def viewers_stream(lines: DataFrame, ip_ranges: DataFrame, out_dir: str,
                .withWatermark("_day_end", delay).dropDuplicates(["date", "uid", "_day_end"])
                .groupBy("date").agg(F.count(F.lit(1)).alias("viewers")))
 
+    days = KeyedTable(lines.sparkSession, f"{out_dir}/table", ["date"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_snapshot(batch.sparkSession, f"{out_dir}/table", batch_id,
-                              batch.withColumn("_batch", F.lit(batch_id)), ["date"], [F.col("_batch").desc()])
+        days.upsert(batch_id, batch.withColumn("_batch", F.lit(batch_id)), [F.col("_batch").desc()])
 
     for_each_batch(viewers, handle, f"{out_dir}/_checkpoints/viewers", output_mode="update")
 
