@@ -9,8 +9,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _accept_repeated_members(spark: SparkSession) -> None:
+    """A JSON object that repeats a member is still well-formed, whichever query reads it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table.  Projections and filters applied later reach the Parquet scan."""
+    _accept_repeated_members(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -21,6 +27,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     A table is either one Parquet file or a folder of them; the stream watches
     the folder holding it and keeps to files of that name.
     """
+    _accept_repeated_members(spark)
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

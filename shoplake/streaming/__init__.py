@@ -15,12 +15,13 @@ from shoplake.streaming.log_jobs import video_viewers_job
 from shoplake.streaming.order_jobs import (arrival_window_order_join, order_detail_job,
                                            order_info_job, order_wide_audit, order_wide_job,
                                            order_wide_legacy_job, processing_time_enrichment,
-                                           spu_amount_job, stream_first_order, stream_order_join)
+                                           spu_amount_job, stream_first_order, stream_order_join,
+                                           stream_wide_dedup)
 
 __all__ = [
     "app_log_router", "arrival_window_order_join", "canal_router", "category3_dim_sync",
     "dag_activity_job", "device_dau_job", "maxwell_router", "order_detail_job", "order_info_job",
     "order_wide_audit", "order_wide_job", "order_wide_legacy_job", "processing_time_enrichment", "province_dim_sync",
-    "sku_dim_sync", "spu_amount_job", "spu_dim_sync", "stream_first_order", "trademark_dim_sync",
+    "sku_dim_sync", "spu_amount_job", "spu_dim_sync", "stream_first_order", "stream_wide_dedup", "trademark_dim_sync",
     "user_dim_sync", "video_viewers_job",
 ]

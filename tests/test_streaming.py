@@ -12,7 +12,7 @@ from shoplake.operators import applog, cdc, orders
 from shoplake.sources import sinks
 from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.streaming.applog_jobs import first_visits_stream
-from shoplake.streaming.order_jobs import PAIR_COLUMNS, first_order_stream, pairs_stream, wide_stream
+from shoplake.streaming.order_jobs import PAIR_COLUMNS, first_order_stream, pairs_stream, wide_dedup_stream, wide_stream
 from shoplake.streaming.cdc_jobs import route_binlog_stream, sync_dimension_stream
 from shoplake.operators import dimensions as dims
 
@@ -185,3 +185,48 @@ def test_order_line_pairs_do_not_depend_on_batches(spark, sf_small, work):
     assert len(rows) == len(set(rows)) > 100 and set(rows) == positions
     counts = spark.read.parquet(f"{work}/out/pair_counts").agg(F.sum("joined_rows"), F.sum("kept_rows")).first()
     assert tuple(counts) == (len(rows), got.select("order_detail_id").distinct().count())
+
+
+def test_lines_are_remembered_while_their_order_is_active(spark, work):
+    # Made-up changes; one file a batch, a minute apart by default.
+    noon = "2026-03-02 12:00:00"
+
+    def batch(minute, *changes):
+        return [(0, offset, dt.datetime(2026, 3, 2, 12, minute), value) for offset, value in changes]
+
+    batches = [
+        batch(0, order_change(1, 1, noon, 10), line_change(2, 7, 1, noon)),
+        batch(10, order_change(3, 1, noon, 11)),  # exactly ten minutes later: a repeat, which renews the memory
+        batch(19, line_change(4, 8, 1, noon), order_change(5, 2, noon, 5)),  # a second line, with both order versions
+        batch(30, order_change(6, 1, noon, 12), line_change(7, 9, 2, noon)),  # eleven minutes later: forgotten
+    ]
+    os.makedirs(f"{work}/binlog_events.parquet")
+    schema = "msg_partition int, msg_offset long, msg_time timestamp, value string"
+    for i, rows in enumerate(batches):
+        path = f"{work}/binlog_events.parquet/part-{i}.parquet"
+        spark.createDataFrame(rows, schema).toPandas().to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (i + 1, i + 1))
+
+    def run(files, out):
+        feeds = [read_table_stream(spark, work, "binlog_events", max_files_per_trigger=files) for _ in range(2)]
+        wide_dedup_stream(*feeds, out)
+        return sorted((r.order_offset, r.detail_offset) for r in spark.read.parquet(f"{out}/lines").collect())
+
+    expected = [(1, 2), (1, 4), (5, 7), (6, 2), (6, 4)]
+    assert run(1, f"{work}/each") == run(2, f"{work}/two") == run(4, f"{work}/once") == expected
+    counts = spark.read.parquet(f"{work}/each/repeats").orderBy("batch_id").collect()
+    assert [(r.joined_rows, r.kept_rows) for r in counts] == [(1, 1), (1, 0), (2, 1), (3, 3)]
+    # Only orders of the last ten minutes are still remembered.
+    memory = sinks.read_snapshot(spark, f"{work}/each/memories")
+    assert {(r.order_id, r.order_detail_id) for r in memory.collect()} == {(1, 7), (1, 8), (2, 9)}
+    assert run(1, f"{work}/each") == expected
+
+
+def test_expired_memories_leave_the_store(spark, work):
+    from shoplake.streaming.order_jobs import OrderMemories
+    memories = OrderMemories(spark, f"{work}/memories")
+    columns = "order_partition int, order_offset long, detail_partition int, detail_offset long, joined_at timestamp, order_id long, order_detail_id long"
+    for i in range(3):
+        rows = [(0, i, 0, i, dt.datetime(2026, 3, 2, 12 + i), order, order) for order in (i, i + 10)]
+        assert memories.flag(spark.createDataFrame(rows, columns), i).filter("passed_on").count() == 2
+        assert {r.order_id for r in memories.table.read().collect()} == {i, i + 10}
