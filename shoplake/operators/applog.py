@@ -49,17 +49,19 @@ def is_start_record(v: Column) -> Column:
     return F.coalesce(F.length(member_text(v, "$.start")) > 0, F.lit(False))
 
 
-def activity_rows(app_log: DataFrame) -> DataFrame:
+def activity_rows(app_log: DataFrame, **members: Column) -> DataFrame:
     """Usable records as (position, msg_time, mid, ts, dt, is_start), copies not yet removed.
 
     Usable: ``common`` is an object with a non-null ``mid`` and ``ts`` is a JSON
-    integer or digits-only text, read as epoch milliseconds.
+    integer or digits-only text, read as epoch milliseconds. ``members`` adds
+    columns computed from the parsed record ``_v``.
     """
     return (_parsed(app_log)
             .select(*POSITION, "msg_time",
                     member_text(F.col("_v"), "$.common.mid").alias("mid"),
                     member_integer(F.col("_v"), "$.ts").alias("ts"),
-                    is_start_record(F.col("_v")).alias("is_start"))
+                    is_start_record(F.col("_v")).alias("is_start"),
+                    *(column.alias(name) for name, column in members.items()))
             .filter(F.col("mid").isNotNull() & F.col("ts").isNotNull())
             .withColumn("dt", utc_date_from_millis(F.col("ts"))))
 
@@ -158,6 +160,52 @@ def next_day_device_retention(active: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active"), F.count(F.when(F.col("returned"), 1)).alias("returned"))
 
 
+SESSION_GAP_MS = 30 * 60_000
+_BLOCK_MS = 3_600_000
+
+
+def device_sessions(app_log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Visits of each device: runs of records no more than ``gap_ms`` apart, with their page views and entry page.
+
+    A device may send a third of all records, so runs are first found within each
+    hour of a device. Only these partial visits, a few a device and hour, are then
+    joined across hours.
+    """
+    page = member_text(F.col("_v"), "$.page.page_id")
+    rows = distinct_positions(activity_rows(app_log, page_id=page)).select("mid", "ts", "page_id")
+    in_hour = Window.partitionBy("mid", "_hour").orderBy("ts")
+    rows = (rows.withColumn("_hour", F.floor(F.col("ts") / _BLOCK_MS))
+            .withColumn("_starts", F.coalesce(F.col("ts") - F.lag("ts").over(in_hour) > gap_ms, F.lit(False)).cast("int"))
+            .withColumn("_run", F.sum("_starts").over(in_hour)))
+    view = F.when(F.col("page_id").isNotNull(), F.struct("ts", "page_id"))
+    parts = rows.groupBy("mid", "_hour", "_run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("records"),
+        F.count("page_id").alias("page_views"), F.min(view).alias("_entry"))
+    by_device = Window.partitionBy("mid").orderBy("start_ts")
+    parts = (parts.withColumn("_starts", F.coalesce(F.col("start_ts") - F.lag("end_ts").over(by_device) > gap_ms, F.lit(False)).cast("int"))
+             .withColumn("_visit", F.sum("_starts").over(by_device)))
+    return (parts.groupBy("mid", "_visit")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("records").alias("records"),
+                 F.sum("page_views").alias("page_views"), F.min("_entry").alias("_entry"))
+            .select("mid", "start_ts", "end_ts", "records", "page_views", F.col("_entry.page_id").alias("entry_page")))
+
+
+def sku_exposures(app_log: DataFrame) -> DataFrame:
+    """How often each item was shown per day, and on how many devices.
+
+    Counts the elements of ``displays`` that name a SKU by digits. They are first
+    counted per device, so one busy device costs a row per task.
+    """
+    shown = activity_rows(app_log, displays=F.try_variant_get(F.col("_v"), "$.displays", "array<variant>"))
+    shown = shown.select(*POSITION, "mid", "dt", F.posexplode("displays").alias("place", "display"))
+    item = member_text(F.col("display"), "$.item")
+    shown = (shown.filter((member_text(F.col("display"), "$.item_type") == "sku_id") & item.rlike(r"^[0-9]+\z"))
+             .select(*POSITION, "mid", "dt", "place", item.try_cast("bigint").alias("sku_id"))
+             .filter("sku_id is not null").dropDuplicates([*POSITION, "place"]))
+    return (shown.groupBy("dt", "sku_id", "mid").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("dt", "sku_id").agg(F.sum("n").alias("exposures"), F.count(F.lit(1)).alias("devices")))
+
+
 def message_counts(topic_dump: DataFrame, source: str) -> DataFrame:
     """Rows, distinct positions and distinct non-null values of one topic dump."""
     return topic_dump.agg(

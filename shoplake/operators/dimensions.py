@@ -103,6 +103,23 @@ def validity_intervals(rows: DataFrame, key: str) -> DataFrame:
             .withColumn("_from", F.col("ts")))
 
 
+def state_periods(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Periods in which a key kept the same ``values``: `valid_from`, `valid_to` (null for the last) and `is_current`.
+
+    Versions without a ts are left out, and of several with one ts the last by
+    offset counts. Neighbouring versions with equal values, nulls included, form
+    one period; a value that returns later starts a new one.
+    """
+    by_key = Window.partitionBy(key).orderBy("ts")
+    state = F.struct(*values)
+    last = newest_per_key(rows.filter(F.col("ts").isNotNull()), [key, "ts"], [F.col("msg_offset").desc()])
+    changed = (last.withColumn("_before", F.lag(state).over(by_key))
+               .filter(F.col("_before").isNull() | ~state.eqNullSafe(F.col("_before"))))
+    valid_to = F.lead("ts").over(by_key)
+    return changed.select(key, *values, F.timestamp_seconds("ts").alias("valid_from"), F.timestamp_seconds(valid_to).alias("valid_to"),
+                          valid_to.isNull().alias("is_current"))
+
+
 def as_of_join(facts: DataFrame, fact_key: str, fact_ts: str, intervals: DataFrame,
                dim_key: str, values: dict[str, str]) -> DataFrame:
     """Left-join each fact to the dimension version current at ``fact_ts`` (epoch seconds).

@@ -192,3 +192,46 @@ def restated_wide(env: DataFrame) -> DataFrame:
             .withColumn("user_gender", F.when(F.col("_user_found").isNotNull(), gender_name(F.col("_gender")))))
     wide = dims.lookup_current(wide, "sku_id", current_skus(env), "id", {c: c for c in SKU_LOOKUP_COLUMNS})
     return wide.select(*WIDE_COLUMNS)
+
+
+def reconcile_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Each order's original total beside the sum of its lines, with orders and lines that lack the other side.
+
+    ``status`` is the first that applies: no_order, no_lines, mismatch, ok. Lines
+    are summed before the join, so an order of many lines is one row in it.
+    """
+    value = F.coalesce(F.col("order_price") * F.col("sku_num"), F.lit(0))
+    sums = (details.filter("order_id is not null").groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(value).cast(MONEY).alias("line_total")))
+    o = orders.select(F.col("id").alias("order_id"), F.col("original_total_amount").alias("order_total"), F.lit(True).alias("_ordered"))
+    status = (F.when(F.col("_ordered").isNull(), "no_order").when(F.col("lines").isNull(), "no_lines")
+              .when(F.col("order_total").isNull() | (F.col("order_total") != F.col("line_total")), "mismatch").otherwise("ok"))
+    return (o.join(sums, "order_id", "full")
+            .select("order_id", "order_total", F.coalesce("lines", F.lit(0)).alias("lines"),
+                    F.coalesce("line_total", F.lit(0)).cast(MONEY).alias("line_total"), status.alias("status")))
+
+
+def products_bought_together(order_products: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: how many orders hold both and each, and the pair's lift.
+
+    ``order_products`` has ``order_id`` and ``spu_id``, repeats allowed. Orders with
+    the same set of products are counted once for all before pairs are formed, so
+    the work follows the number of different baskets.
+    """
+    baskets = (order_products.filter("order_id is not null and spu_id is not null").groupBy("order_id")
+               .agg(F.array_sort(F.collect_set("spu_id")).alias("basket")).groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    total = baskets.agg(F.sum("n")).scalar()
+    single = baskets.select("n", F.explode("basket").alias("spu")).groupBy("spu").agg(F.sum("n").alias("holding"))
+    firsts = baskets.filter(F.size("basket") > 1).select("n", "basket", F.posexplode("basket").alias("place", "spu_a"))
+    pairs = (firsts.select("n", "spu_a", F.explode(F.expr("slice(basket, place + 2, size(basket))")).alias("spu_b"))
+             .groupBy("spu_a", "spu_b").agg(F.sum("n").alias("orders")))
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("spu").alias(f"spu_{side}"), F.col("holding").alias(f"orders_{side}")), f"spu_{side}")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("spu_a", "spu_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def daily_sku_sales(details: DataFrame) -> DataFrame:
+    """Lines and units ordered per SKU and UTC day of the line's creation."""
+    return (details.filter("sku_id is not null and create_time is not null").groupBy(utc_date(F.col("create_time")).alias("dt"), "sku_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("sku_num", F.lit(0))).alias("units")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import utc_date
-from shoplake.operators import cdc
+from shoplake.operators import applog, cdc
 from shoplake.operators import dimensions as dims
 from shoplake.operators import orders as ords
 from shoplake.sources.tables import read_table
@@ -210,3 +210,33 @@ def sliding_window_totals(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum(F.col("order_price") * F.col("sku_num")).cast("decimal(18,2)").alias("amount"))
             .select("sku_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "lines", "amount"))
+
+
+def user_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each user with the period in which it was valid."""
+    users = dims.user_rows(dims.table_versions(binlog_envelopes(spark, folder), "user_info"))
+    return dims.state_periods(users, "id", ["user_level", "gender", "birthday"])
+
+
+def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose total differs from the sum of their lines, and orders and lines that lack the other."""
+    env = binlog_envelopes(spark, folder)
+    return ords.reconcile_lines(ords.latest_orders(ords.order_versions(env)), ords.current_details(ords.detail_versions(env)))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two products are ordered together, and how much more often than by chance."""
+    env = binlog_envelopes(spark, folder)
+    orders = ords.order_versions(env).select(F.col("id").alias("order_id")).distinct()
+    skus = dims.current_dimension(dims.sku_rows(dims.table_versions(env, "sku_info")), "id", ["id", "spu_id"])
+    lines = ords.current_details(ords.detail_versions(env)).select("order_id", "sku_id").join(orders, "order_id", "left_semi")
+    return ords.products_bought_together(dims.lookup_current(lines, "sku_id", skus, "id", {"spu_id": "spu_id"}))
+
+
+def sku_exposure_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and SKU, how often the app showed it and how many were ordered; a missing side counts 0."""
+    shown = applog.sku_exposures(read_table(spark, folder, "app_log"))
+    sold = ords.daily_sku_sales(ords.current_details(ords.detail_versions(binlog_envelopes(spark, folder))))
+    counts = ["exposures", "devices", "lines", "units"]
+    return (shown.unionByName(sold, allowMissingColumns=True).groupBy("dt", "sku_id")
+            .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts)))
