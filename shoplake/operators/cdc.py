@@ -68,6 +68,23 @@ def table_filter(env: DataFrame, database: str = "flowmeta", table: str = "dag")
             .select(*POSITION, "type", "ts", F.to_json(member(F.col("_v"), "$.data")).alias("data")))
 
 
+def row_states(env: DataFrame, key_members: dict[str, str]) -> DataFrame:
+    """What each change says of its row: (position, database, table, row_key, ts, type, row), deletions included.
+
+    ``key_members`` names the key member of tables that do not use ``id``. Changes
+    without a database, table, object ``data`` or key are left out.
+    """
+    data = member(F.col("_v"), "$.data")
+    is_object = F.startswith(F.schema_of_variant(data), F.lit("OBJECT"))
+    key = member_text(F.col("_v"), "$.data.id")
+    for table, name in key_members.items():
+        key = F.when(F.col("table_name") == table, member_text(F.col("_v"), f"$.data.{name}")).otherwise(key)
+    return (env.filter(F.col("type").isin([*VERSION_TYPES, "delete"]) & is_object)
+            .select(*POSITION, "db_name", "table_name", key.alias("row_key"), member_integer(F.col("_v"), "$.ts", quoted_digits=False).alias("ts"),
+                    "type", F.to_json(data).alias("row"))
+            .filter("db_name is not null and table_name is not null and row_key is not null"))
+
+
 def change_audit(env: DataFrame) -> DataFrame:
     """Changes per database, table, type and UTC day of the envelope time."""
     return (env.withColumn("dt", utc_date_from_seconds(F.col("ts")))

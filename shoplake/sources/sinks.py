@@ -70,7 +70,7 @@ def append_new_documents(spark: SparkSession, index_dir: str, docs: DataFrame, k
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(index_dir)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):
-        stored = spark.read.parquet(index_dir).select(*key)
+        stored = spark.read.schema(docs.schema).parquet(index_dir).select(*key)
         docs = docs.join(stored, key, "left_anti")
     docs.write.mode("append").partitionBy(day_column).parquet(index_dir)
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# How many files a stream takes at most in one batch, unless a job says otherwise: a backlog comes in steps.
+FILES_PER_BATCH_SETTING, FILES_PER_BATCH = "spark.shoplake.filesPerBatch", 1000
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -25,14 +29,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     """The same table as a file stream, so new files dropped beside it arrive as new batches.
 
     A table is either one Parquet file or a folder of them; the stream watches
-    the folder holding it and keeps to files of that name.
+    the folder holding it and keeps to files of that name. A batch takes at most
+    ``max_files_per_trigger`` files, by default what the session sets for all jobs.
     """
     _accept_repeated_members(spark)
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    limit = max_files_per_trigger or int(spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH)))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(limit))
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jvm_path).isDirectory():

@@ -7,8 +7,9 @@ The ``(spark, folder)`` functions run a job over everything available, wait for
 it to finish and return the table it maintains.
 """
 
-from shoplake.streaming.applog_jobs import app_log_router, device_dau_job
-from shoplake.streaming.cdc_jobs import (canal_router, category3_dim_sync, dag_activity_job,
+from shoplake.streaming.applog_jobs import app_log_router, device_dau_job, device_dau_restart
+from shoplake.streaming.cdc_jobs import (canal_router, category3_dim_sync, change_feed_landing,
+                                         change_feed_mirror, dag_activity_job,
                                          maxwell_router, province_dim_sync, sku_dim_sync,
                                          spu_dim_sync, trademark_dim_sync, user_dim_sync)
 from shoplake.streaming.log_jobs import video_viewers_job
@@ -19,8 +20,8 @@ from shoplake.streaming.order_jobs import (arrival_window_order_join, order_deta
                                            stream_wide_dedup)
 
 __all__ = [
-    "app_log_router", "arrival_window_order_join", "canal_router", "category3_dim_sync",
-    "dag_activity_job", "device_dau_job", "maxwell_router", "order_detail_job", "order_info_job",
+    "app_log_router", "arrival_window_order_join", "canal_router", "category3_dim_sync", "change_feed_landing", "change_feed_mirror",
+    "dag_activity_job", "device_dau_job", "device_dau_restart", "maxwell_router", "order_detail_job", "order_info_job",
     "order_wide_audit", "order_wide_job", "order_wide_legacy_job", "processing_time_enrichment", "province_dim_sync",
     "sku_dim_sync", "spu_amount_job", "spu_dim_sync", "stream_first_order", "stream_wide_dedup", "trademark_dim_sync",
     "user_dim_sync", "video_viewers_job",

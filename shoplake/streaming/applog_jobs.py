@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from shoplake.functions.time import utc_date
 from shoplake.operators import applog
 from shoplake.session import new_run_dir
+from shoplake.sources.sinks import append_new_documents
 from shoplake.sources.tables import read_table_stream
 from shoplake.sources.topics import POSITION
 from shoplake.streaming.runner import day_end, for_each_batch, run_until_done
 
 # A visit may come 72 hours late. Its event time is the end of its day, up to 24 hours later.
 DAU_STATE_DELAY = "96 hours"
+LATE_MS = 72 * 3_600_000
+DEFAULT_STOP_AT = "2026-03-16 00:00:00"
 
 
 def route_app_log_stream(app_log: DataFrame, out_dir: str) -> None:
@@ -69,3 +72,31 @@ def device_dau_job(spark: SparkSession, folder: str, out_dir: str | None = None)
     first_visits_stream(read_table_stream(spark, folder, "app_log"), f"{out_dir}/index",
                         f"{out_dir}/_checkpoints/dau")
     return spark.read.parquet(f"{out_dir}/index").select("mid", "dt", "ts")
+
+
+def extend_visit_index(app_log: DataFrame, out_dir: str, run: int, late_ms: int = LATE_MS) -> None:
+    """Add first visits to a stored index that outlives the stream that fills it.
+
+    A record more than ``late_ms`` older than the newest one of all earlier batches
+    adds nothing. That limit comes from stored state, so it holds exactly, and for
+    a later ``run`` with a checkpoint of its own too. Stored visits stay as they are.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = applog.activity_rows(batch)
+        (rows.agg(F.max("ts").alias("newest")).write.mode("overwrite").parquet(f"{out_dir}/newest/run={run}/batch_id={batch_id}"))
+        stored = batch.sparkSession.read.schema("newest long, run int, batch_id long").parquet(f"{out_dir}/newest")
+        earlier = stored.filter((F.col("run") < run) | ((F.col("run") == run) & (F.col("batch_id") < batch_id)))
+        limit = earlier.agg(F.max("newest") - late_ms).scalar()
+        in_time = rows.filter(F.coalesce(F.col("ts") >= limit, F.lit(True)))
+        append_new_documents(batch.sparkSession, f"{out_dir}/index", applog.daily_active_devices(in_time), ["mid", "dt"])
+
+    for_each_batch(app_log, handle, f"{out_dir}/_checkpoints/run-{run}")
+
+
+def device_dau_restart(spark: SparkSession, folder: str, out_dir: str | None = None, stop_at: str = DEFAULT_STOP_AT) -> DataFrame:
+    """Fill the visit index up to an arrival time (UTC), stop, and resume with the rest; returns the index."""
+    out_dir = out_dir or new_run_dir(spark, "device_dau_restart")
+    stop = F.to_timestamp(F.lit(f"{stop_at}Z"), "yyyy-MM-dd HH:mm:ssX")
+    for run, received in enumerate((F.col("msg_time") < stop, F.col("msg_time") >= stop)):
+        extend_visit_index(read_table_stream(spark, folder, "app_log").filter(received), out_dir, run)
+    return spark.read.schema("mid string, dt date, ts long").parquet(f"{out_dir}/index").select("mid", "dt", "ts")

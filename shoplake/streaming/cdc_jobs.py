@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.time import utc_date
 from shoplake.operators import cdc
 from shoplake.operators import dimensions as dims
 from shoplake.session import new_run_dir
 from shoplake.sources import sinks
 from shoplake.sources.keyed import KeyedTable
-from shoplake.sources.tables import read_table_stream
+from shoplake.sources.tables import read_table, read_table_stream
 from shoplake.sources.topics import POSITION
 from shoplake.streaming.runner import for_each_batch
 
@@ -99,6 +100,84 @@ def dag_activity_job(spark: SparkSession, folder: str, out_dir: str | None = Non
     return sinks.read_snapshot(spark, f"{out_dir}/table").select("dag_id", "dt", "events", "first_ts")
 
 
+# Members that hold the key of a row; other tables use `id`.
+KEY_MEMBERS = {"base_trademark": "tm_id", "dag": "dag_id", "task_instance": "task_id"}
+
+
+def mirror_stream(feed: DataFrame, out_dir: str, key_members: dict[str, str] | None = None) -> None:
+    """Keep the last state of every row of every captured table, and set unparseable envelopes aside.
+
+    A deletion is kept as the row's last state, so an older change that arrives
+    after it does not bring the row back.
+    """
+    replica = KeyedTable(feed.sparkSession, f"{out_dir}/replica", ["db_name", "table_name", "row_key"])
+    key_members = KEY_MEMBERS if key_members is None else key_members
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
+        replica.upsert(batch_id, cdc.row_states(cdc.envelopes(batch, dedup=False), key_members),
+                       [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc(), F.col("msg_partition").desc()])
+
+    for_each_batch(feed, handle, f"{out_dir}/_checkpoints/replica")
+
+
+def change_feed_mirror(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Replicate all captured tables from the change feed; returns the rows that are not deleted."""
+    out_dir = out_dir or new_run_dir(spark, "change_feed_mirror")
+    mirror_stream(binlog_stream(spark, folder), out_dir)
+    return (sinks.read_snapshot(spark, f"{out_dir}/replica").filter("type <> 'delete'")
+            .select("db_name", "table_name", "row_key", "ts", "row"))
+
+
+# Messages a batch takes of each topic partition: 200 a second for five seconds.
+MESSAGES_PER_PARTITION = 1000
+
+
+def land_messages(topic: DataFrame, out_dir: str, limit: int = MESSAGES_PER_PARTITION) -> None:
+    """Copy a topic's messages into files by receive day, at most ``limit`` of each partition at a time.
+
+    Each batch goes on where the records of earlier ones end, and writes its own
+    record last. A batch that failed before that is taken again and replaces what
+    it had written. A message that was sent twice at one position is landed once.
+    """
+    spark = topic.sparkSession
+    records = KeyedTable(spark, f"{out_dir}/records", ["batch_no", "msg_partition"], buckets=1)
+    by_offset = Window.partitionBy("msg_partition").orderBy("msg_offset")
+    landed = records.read()
+    ends = landed.groupBy("msg_partition").agg(F.max("until_offset"), F.max("batch_no")).collect() if landed is not None else []  # a row a partition
+    until = {row[0]: row[1] for row in ends}
+    batch_no = 1 + max((row[2] for row in ends), default=-1)
+    while True:
+        waiting = topic.filter(~F.col("msg_partition").isin(list(until))) if until else topic
+        for partition, offset in until.items():
+            waiting = waiting.unionAll(topic.filter((F.col("msg_partition") == partition) & (F.col("msg_offset") >= offset)))
+        # Ranked by position, so Spark cuts each partition to the limit before the shuffle.
+        taken = (waiting.withColumn("_place", F.dense_rank().over(by_offset)).filter(F.col("_place") <= limit).drop("_place")
+                 .dropDuplicates(POSITION).persist())
+        record = taken.groupBy("msg_partition").agg(F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"),
+                                                    F.count(F.lit(1)).alias("messages")).collect()
+        if record:
+            _write_batch(taken.withColumn("receive_day", utc_date(F.col("msg_time"))), f"{out_dir}/messages", batch_no, ["receive_day"])
+            rows = spark.createDataFrame([(batch_no, *row) for row in record], RECORD_SCHEMA)
+            records.upsert(batch_no, rows, [F.col("messages").desc()])
+        taken.unpersist()
+        if not record:
+            return
+        until |= {row.msg_partition: row.until_offset for row in record}
+        batch_no += 1
+
+
+RECORD_SCHEMA = "batch_no bigint, msg_partition int, from_offset bigint, until_offset bigint, messages bigint"
+
+
+def change_feed_landing(spark: SparkSession, folder: str, out_dir: str | None = None, limit: int = MESSAGES_PER_PARTITION) -> DataFrame:
+    """Land the whole change feed in bounded batches; returns what each batch took of each partition."""
+    out_dir = out_dir or new_run_dir(spark, "change_feed_landing")
+    land_messages(read_table(spark, folder, "binlog_events"), out_dir, limit)
+    landed = sinks.read_snapshot(spark, f"{out_dir}/records")
+    return landed if landed is not None else spark.createDataFrame([], RECORD_SCHEMA)
+
+
 def sync_dimension_stream(feed: DataFrame, out_dir: str, table: str, key_path: str,
                           rows: Callable[[DataFrame], DataFrame], key: str,
                           enrich: Callable[[DataFrame, DataFrame, str, int], DataFrame] | None = None) -> None:
