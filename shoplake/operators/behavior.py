@@ -29,6 +29,9 @@ UNKNOWN_REGION = "unknown"
 IP_BUCKET_BITS = 16
 
 
+NO_OBJECT = "payload is not a JSON object"
+
+
 def with_shape(lines: DataFrame) -> DataFrame:
     """Add ``_reason`` (why a line lacks the ten-field shape, null when it has it) and ``_body``.
 
@@ -86,7 +89,7 @@ def extract_log_type(valid: DataFrame) -> DataFrame:
 
 
 def rejected_log_types(valid: DataFrame) -> DataFrame:
-    return (log_types(valid).filter(~F.col("_ok")).drop("_ok")
+    return (keep_where(log_types(valid).withColumn("_bad", ~F.col("_ok")), "_bad").drop("_ok")
             .withColumn("reason", F.lit("parameter is not UTF-8")))
 
 
@@ -102,22 +105,38 @@ def payload_objects(decoded: DataFrame) -> DataFrame:
     return keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
 
 
+def rejected_payloads(lines: DataFrame) -> DataFrame:
+    """Lines without the ten-field shape or without a JSON object as payload, with a reason."""
+    decoded = decode_payloads(valid_log_lines(lines))
+    bad = keep_where(decoded.withColumn("_bad", object_variant(F.col("payload")).isNull()), "_bad")
+    return rejected_log_lines(lines).unionByName(bad.select("line", "src_file", F.lit(NO_OBJECT).alias("reason")))
+
+
+def export_outcomes(lines: DataFrame) -> DataFrame:
+    """What the text export makes of every line: its `text`, or the line with a `reason`. Each line is decoded once."""
+    shaped = with_payload(with_shape(lines)).withColumn("_v", object_variant(F.col("payload")))
+    reason = F.coalesce("_reason", F.when(F.col("_v").isNull(), F.lit(NO_OBJECT)))
+    flat = export_lines(flatten_events(shaped.withColumn("_why", reason), keep=["line", "src_file", "_why"]), keep=["line", "src_file", "_why"])
+    kept = F.col("_why").isNull()
+    return flat.select(F.when(kept, F.col("text")).alias("text"), F.when(~kept, F.col("line")).alias("line"), "src_file", F.col("_why").alias("reason"))
+
+
 def flatten_events(objects: DataFrame, top_level: list[str] | None = None,
-                   value_fields: list[str] | None = None) -> DataFrame:
-    """The configured members as nullable text columns; ``value.uid`` becomes ``value_uid``."""
+                   value_fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """The configured members as nullable text columns; ``value.uid`` becomes ``value_uid``. Columns to ``keep`` come first."""
     top_level = TOP_LEVEL_FIELDS if top_level is None else top_level
     value_fields = VALUE_FIELDS if value_fields is None else value_fields
     v = F.col("_v")
     cols = [member_text(v, f"$.{name}").alias(name) for name in top_level]
     cols += [member_text(v, f"$.value.{name}").alias(f"value_{name}" if name in top_level else name)
              for name in value_fields]
-    return objects.select(*cols)
+    return objects.select(*(keep or []), *cols)
 
 
-def export_lines(flat: DataFrame) -> DataFrame:
+def export_lines(flat: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Tab-joined text of the flattened fields, ``null`` for a missing value, no trailing tab."""
-    return flat.select(F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("null")) for c in flat.columns])
-                       .alias("text"))
+    fields = [F.coalesce(F.col(c), F.lit("null")) for c in flat.columns if c not in (keep or [])]
+    return flat.select(*(keep or []), F.concat_ws("\t", *fields).alias("text"))
 
 
 def file_day(src_file: Column) -> Column:

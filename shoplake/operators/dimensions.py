@@ -42,11 +42,6 @@ def newest_per_key(df: DataFrame, key: list[str], newest_first: list[Column]) ->
     return df.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank")
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Latest version of each key by (ts, offset)."""
-    return newest_per_key(versions, ["key"], [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc()])
-
-
 def _text(path: str) -> Column:
     return member_text(F.col("_data"), path)
 

@@ -11,6 +11,8 @@ from shoplake.functions.time import utc_date
 from shoplake.operators import applog, cdc
 from shoplake.operators import dimensions as dims
 from shoplake.operators import orders as ords
+from shoplake.session import new_run_dir
+from shoplake.sources.sinks import overwrite_day_partitions
 from shoplake.sources.tables import read_table
 
 # Default instant of the order snapshot: the middle of the feed's four weeks.
@@ -145,14 +147,21 @@ def enriched_details(spark: SparkSession, folder: str) -> DataFrame:
     return ords.enriched_details(details, env)
 
 
-def order_wide_restated(spark: SparkSession, folder: str) -> DataFrame:
-    """The order-line wide table rebuilt with current dimensions."""
+def wide_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their orders and the dimensions as they are now."""
     return ords.restated_wide(binlog_envelopes(spark, folder))
 
 
+def order_wide_restated(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the order-line wide table, one folder per day of the order; returns the table."""
+    rows, path = wide_rows(spark, folder), f"{out_dir or new_run_dir(spark, 'order_wide_restated')}/wide"
+    overwrite_day_partitions(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def spu_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated order amounts per product."""
-    wide = order_wide_restated(spark, folder)
+    wide = wide_rows(spark, folder)
     return wide.groupBy("spu_id", "spu_name").agg(F.sum("final_detail_amount").cast(ords.MONEY).alias("amount"))
 
 
@@ -171,14 +180,14 @@ def revenue_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_brand_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily allocated line revenue and units per brand."""
-    return (order_wide_restated(spark, folder).groupBy("dt", "tm_id")
+    return (wide_rows(spark, folder).groupBy("dt", "tm_id")
             .agg(F.max("tm_name").alias("tm_name"), F.count(F.lit(1)).alias("lines"),
                  F.sum("sku_num").alias("units"), F.sum("final_detail_amount").cast(ords.MONEY).alias("amount")))
 
 
 def top_products_by_units(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The best-selling products of each day by units (top ten by default)."""
-    units = (order_wide_restated(spark, folder).filter(F.col("spu_id").isNotNull())
+    units = (wide_rows(spark, folder).filter(F.col("spu_id").isNotNull())
              .groupBy("dt", "spu_id").agg(F.max("spu_name").alias("spu_name"), F.sum("sku_num").alias("units")))
     rank = Window.partitionBy("dt").orderBy(F.col("units").desc(), F.col("spu_id"))
     return (units.withColumn("top_rank", F.row_number().over(rank)).filter(F.col("top_rank") <= top)

@@ -6,19 +6,19 @@ batch's snapshot or a batch's totals is replaced, never appended to twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.keyed import KeyedTable
 
 
 def export_text(df: DataFrame, path: str, column: str = "text", max_files: int = 3) -> None:
-    """Write one text line per row into at most ``max_files`` files.
+    """Write one text line per row into at most ``max_files`` files; line breaks inside a row are removed.
 
     ``repartition`` rather than ``coalesce`` keeps the stages before the write
     at full parallelism; only the final write runs in ``max_files`` tasks.
     """
-    df.select(column).repartition(max_files).write.mode("overwrite").text(path)
+    df.select(F.translate(column, "\r\n", "").alias(column)).repartition(max_files).write.mode("overwrite").text(path)
 
 
 def overwrite_day_partitions(df: DataFrame, path: str, day_column: str = "dt",
@@ -35,19 +35,15 @@ def overwrite_day_partitions(df: DataFrame, path: str, day_column: str = "dt",
      .partitionBy(day_column).parquet(path))
 
 
-def archive_by_day(df: DataFrame, path: str, day_column: str, fmt: str = "parquet",
-                   files_per_day: int | None = None) -> None:
-    """One output folder per day; a rerun replaces the days it holds."""
-    if files_per_day:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-        df = df.repartition(F.col(day_column), salt)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_column).format(fmt).save(path))
-
+def set_aside(rejected: DataFrame, path: str, day: Column) -> int:
+    """Write rejected rows with their ``reason`` by ``day``, and return how many there are.
 
-def write_topics(df: DataFrame, path: str, topic_column: str = "topic") -> None:
-    """Messages filed under one folder per topic, as a stand-in for a message broker."""
-    df.write.mode("append").partitionBy(topic_column).json(path)
+    They are counted while they are written. A rerun replaces the days it brings.
+    """
+    counted = Observation()
+    rows = rejected.withColumn("day", day).observe(counted, F.count(F.lit(1)).alias("rows"))
+    overwrite_day_partitions(rows, path, "day")
+    return counted.get["rows"]
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
@@ -75,7 +71,7 @@ def append_new_documents(spark: SparkSession, index_dir: str, docs: DataFrame, k
     docs.write.mode("append").partitionBy(day_column).parquet(index_dir)
 
 
-def replace_batch_rows(df: DataFrame, path: str, batch_id: int) -> None:
+def replace_batch_rows(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write a batch's rows under its own batch id, replacing any earlier attempt of it."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(partition_by or []), "batch_id").parquet(path))

@@ -18,19 +18,12 @@ from shoplake.sources.topics import POSITION
 from shoplake.streaming.runner import for_each_batch
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write a batch's rows under its id, replacing an earlier attempt of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*(partition_by or []), "batch_id")
-     .parquet(path))
-
-
 def history(spark: SparkSession, path: str, batch_id: int, rows: DataFrame) -> DataFrame:
     """Append a batch's versions to a history table and return the history up to this batch.
 
     The rows' own schema is used, since no batch may have brought a row yet.
     """
-    _write_batch(rows, path, batch_id)
+    sinks.replace_batch_rows(rows, path, batch_id)
     schema = rows.withColumn("batch_id", F.lit(batch_id)).schema
     return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
@@ -42,9 +35,9 @@ def binlog_stream(spark: SparkSession, folder: str) -> DataFrame:
 def route_binlog_stream(feed: DataFrame, out_dir: str, tables: list[str] | None = None) -> None:
     """Send allowed row changes to per-table topics keyed by table and id; quarantine bad envelopes."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
+        sinks.replace_batch_rows(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
         routed = cdc.route_rows(cdc.envelopes(batch, dedup=False), tables)
-        _write_batch(routed, f"{out_dir}/topics", batch_id, ["topic"])
+        sinks.replace_batch_rows(routed, f"{out_dir}/topics", batch_id, ["topic"])
 
     for_each_batch(feed, handle, f"{out_dir}/_checkpoints/route",
                    positions=f"{out_dir}/_positions/route")
@@ -60,9 +53,9 @@ def maxwell_router(spark: SparkSession, folder: str, out_dir: str | None = None)
 def route_canal_stream(feed: DataFrame, out_dir: str) -> None:
     """Explode batched change messages into per-row topic messages; quarantine unparseable ones."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
+        sinks.replace_batch_rows(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
         rows = cdc.explode_batches(cdc.batch_messages(batch, dedup=False))
-        _write_batch(rows.drop("table_name", "es"), f"{out_dir}/topics", batch_id, ["topic"])
+        sinks.replace_batch_rows(rows.drop("table_name", "es"), f"{out_dir}/topics", batch_id, ["topic"])
 
     for_each_batch(feed, handle, f"{out_dir}/_checkpoints/route",
                    positions=f"{out_dir}/_positions/route")
@@ -114,7 +107,7 @@ def mirror_stream(feed: DataFrame, out_dir: str, key_members: dict[str, str] | N
     key_members = KEY_MEMBERS if key_members is None else key_members
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
+        sinks.replace_batch_rows(cdc.rejected_envelopes(batch), f"{out_dir}/quarantine", batch_id)
         replica.upsert(batch_id, cdc.row_states(cdc.envelopes(batch, dedup=False), key_members),
                        [F.col("ts").desc_nulls_last(), F.col("msg_offset").desc(), F.col("msg_partition").desc()])
 
@@ -157,7 +150,7 @@ def land_messages(topic: DataFrame, out_dir: str, limit: int = MESSAGES_PER_PART
         record = taken.groupBy("msg_partition").agg(F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"),
                                                     F.count(F.lit(1)).alias("messages")).collect()
         if record:
-            _write_batch(taken.withColumn("receive_day", utc_date(F.col("msg_time"))), f"{out_dir}/messages", batch_no, ["receive_day"])
+            sinks.replace_batch_rows(taken.withColumn("receive_day", utc_date(F.col("msg_time"))), f"{out_dir}/messages", batch_no, ["receive_day"])
             rows = spark.createDataFrame([(batch_no, *row) for row in record], RECORD_SCHEMA)
             records.upsert(batch_no, rows, [F.col("messages").desc()])
         taken.unpersist()

@@ -8,7 +8,7 @@ FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "
 QUERIES = [
     audience.daily_active_devices, audience.heavy_devices_per_day, audience.next_day_device_retention,
     audience.dau_total_lookup, warehouse.sku_dimension, warehouse.enriched_orders, warehouse.enriched_details,
-    warehouse.order_wide_restated, warehouse.allocate_order_amount, warehouse.top_products_by_units,
+    warehouse.order_wide_restated, warehouse.wide_rows, warehouse.allocate_order_amount, warehouse.top_products_by_units,
     logs.watch_events, logs.ip_region_lookup, logs.log_reject_summary, logs.extract_log_type,
 ]
 
