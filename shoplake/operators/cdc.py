@@ -33,9 +33,12 @@ def is_nonempty_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 
 
-def envelopes(feed: DataFrame, dedup: bool = True) -> DataFrame:
+def envelopes(feed: DataFrame, dedup: bool = True, tables: list[str] | None = None) -> DataFrame:
     """Messages of a change feed whose value is a JSON object, one per position.
 
+    With ``tables``, messages of others are dropped before copies are looked for,
+    so that only rows of these tables are shuffled.
+
     Pass ``dedup=False`` for a stream whose positions were already made
     distinct with watermarked state.
 
@@ -44,6 +47,8 @@ def envelopes(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """
     parsed = feed.select(*POSITION, "msg_time", object_variant(F.col("value")).alias("_v"))
     parsed = keep_where(parsed.withColumn("_has_v", F.col("_v").isNotNull()), "_has_v")
+    if tables is not None:
+        parsed = parsed.filter(member_text(F.col("_v"), "$.table").isin(tables))
     if dedup:
         parsed = distinct_positions(parsed)
     return parsed.select(

@@ -19,8 +19,13 @@ from shoplake.sources.tables import read_table
 DEFAULT_SNAPSHOT_AT = "2026-03-16 00:00:00"
 
 
-def binlog_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.envelopes(read_table(spark, folder, "binlog_events"))
+ORDERS, LINES, USERS, PROVINCES = "order_info", "order_detail", "user_info", "base_province"
+CATALOGUE = ["sku_info", "spu_info", "base_trademark", "base_category3"]
+
+
+def binlog_envelopes(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """The change feed, or only its changes of some tables."""
+    return cdc.envelopes(read_table(spark, folder, "binlog_events"), tables=list(tables) or None)
 
 
 def cdc_table_filter(spark: SparkSession, folder: str, database: str = "flowmeta",
@@ -67,41 +72,41 @@ def dag_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def province_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = dims.province_rows(dims.table_versions(binlog_envelopes(spark, folder), "base_province"))
+    rows = dims.province_rows(dims.table_versions(binlog_envelopes(spark, folder, PROVINCES), "base_province"))
     return dims.current_dimension(rows, "id", ["id", "name", "region_id", "area_code"])
 
 
 def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = dims.user_rows(dims.table_versions(binlog_envelopes(spark, folder), "user_info"))
+    rows = dims.user_rows(dims.table_versions(binlog_envelopes(spark, folder, USERS), "user_info"))
     return dims.current_dimension(rows, "id", ["id", "user_level", "birthday", "gender", "age_group",
                                                "gender_name"])
 
 
 def spu_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = dims.spu_rows(dims.table_versions(binlog_envelopes(spark, folder), "spu_info"))
+    rows = dims.spu_rows(dims.table_versions(binlog_envelopes(spark, folder, "spu_info"), "spu_info"))
     return dims.current_dimension(rows, "id", ["id", "spu_name"])
 
 
 def trademark_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = dims.trademark_rows(dims.table_versions(binlog_envelopes(spark, folder), "base_trademark",
+    rows = dims.trademark_rows(dims.table_versions(binlog_envelopes(spark, folder, "base_trademark"), "base_trademark",
                                                    "$.data.tm_id"))
     return dims.current_dimension(rows, "tm_id", ["tm_id", "tm_name"])
 
 
 def category3_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = dims.category3_rows(dims.table_versions(binlog_envelopes(spark, folder), "base_category3"))
+    rows = dims.category3_rows(dims.table_versions(binlog_envelopes(spark, folder, "base_category3"), "base_category3"))
     return dims.current_dimension(rows, "id", ["id", "name", "category2_id"])
 
 
 def sku_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Current SKUs carrying the parent names as they stood at each SKU's version time."""
-    rows = dims.enriched_sku_rows(binlog_envelopes(spark, folder))
+    rows = dims.enriched_sku_rows(binlog_envelopes(spark, folder, *CATALOGUE))
     return dims.current_dimension(rows, "id", dims.SKU_COLUMNS)
 
 
 def latest_order_version(spark: SparkSession, folder: str) -> DataFrame:
     """One typed current row per order id."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS)
     return ords.latest_orders(ords.order_versions(env)).select(*ords.ORDER_COLUMNS)
 
 
@@ -109,25 +114,25 @@ def order_snapshot_as_of(spark: SparkSession, folder: str,
                          at: dt.datetime | str = DEFAULT_SNAPSHOT_AT) -> DataFrame:
     """The order table as it stood at instant ``at`` (UTC)."""
     at_seconds = F.unix_seconds(F.to_timestamp(F.lit(str(at) + "Z"), "yyyy-MM-dd HH:mm:ssX"))
-    versions = ords.order_versions(binlog_envelopes(spark, folder)).filter(F.col("ts") <= at_seconds)
+    versions = ords.order_versions(binlog_envelopes(spark, folder, ORDERS)).filter(F.col("ts") <= at_seconds)
     return ords.latest_orders(versions).select(*ords.ORDER_COLUMNS)
 
 
 def first_order_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each order is its user's first."""
-    orders = ords.latest_orders(ords.order_versions(binlog_envelopes(spark, folder)))
+    orders = ords.latest_orders(ords.order_versions(binlog_envelopes(spark, folder, ORDERS)))
     return ords.flag_first_orders(orders).select("id", "user_id", "create_time", "if_first_order")
 
 
 def user_first_order_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's first order and number of orders."""
-    orders = ords.latest_orders(ords.order_versions(binlog_envelopes(spark, folder)))
+    orders = ords.latest_orders(ords.order_versions(binlog_envelopes(spark, folder, ORDERS)))
     return ords.user_order_state(ords.flag_first_orders(orders))
 
 
 def allocate_order_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's final amount split over its lines, to the cent."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS, LINES)
     orders = ords.latest_orders(ords.order_versions(env))
     details = ords.current_details(ords.detail_versions(env))
     return ords.allocate_amounts(orders, details)
@@ -135,21 +140,21 @@ def allocate_order_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders with date, hour, first-order flag and province and user as processed."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS, USERS, PROVINCES)
     versions = ords.order_versions(env)
     return ords.enriched_orders(ords.latest_orders(versions), env)
 
 
 def enriched_details(spark: SparkSession, folder: str) -> DataFrame:
     """Current order lines with the SKU row as it stood when each line version was processed."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, LINES, *CATALOGUE)
     details = ords.current_details(ords.detail_versions(env))
     return ords.enriched_details(details, env)
 
 
 def wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with their orders and the dimensions as they are now."""
-    return ords.restated_wide(binlog_envelopes(spark, folder))
+    return ords.restated_wide(binlog_envelopes(spark, folder, ORDERS, LINES, USERS, PROVINCES, *CATALOGUE))
 
 
 def order_wide_restated(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -167,7 +172,7 @@ def spu_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and order amount per province."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS, PROVINCES)
     orders = ords.latest_orders(ords.order_versions(env)).filter(F.col("create_time").isNotNull())
     provinces = dims.current_dimension(dims.province_rows(dims.table_versions(env, "base_province")), "id",
                                        ["id", "name"])
@@ -212,7 +217,7 @@ def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Line value per SKU over 20-second windows sliding by 10 seconds of line creation time."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, LINES)
     lines = ords.current_details(ords.detail_versions(env)).filter(F.col("create_time").isNotNull())
     return (lines.groupBy("sku_id", F.window("create_time", "20 seconds", "10 seconds").alias("w"))
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -223,19 +228,19 @@ def sliding_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_dim_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every past state of each user with the period in which it was valid."""
-    users = dims.user_rows(dims.table_versions(binlog_envelopes(spark, folder), "user_info"))
+    users = dims.user_rows(dims.table_versions(binlog_envelopes(spark, folder, USERS), "user_info"))
     return dims.state_periods(users, "id", ["user_level", "gender", "birthday"])
 
 
 def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose total differs from the sum of their lines, and orders and lines that lack the other."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS, LINES)
     return ords.reconcile_lines(ords.latest_orders(ords.order_versions(env)), ords.current_details(ords.detail_versions(env)))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """How often two products are ordered together, and how much more often than by chance."""
-    env = binlog_envelopes(spark, folder)
+    env = binlog_envelopes(spark, folder, ORDERS, LINES, "sku_info")
     orders = ords.order_versions(env).select(F.col("id").alias("order_id")).distinct()
     skus = dims.current_dimension(dims.sku_rows(dims.table_versions(env, "sku_info")), "id", ["id", "spu_id"])
     lines = ords.current_details(ords.detail_versions(env)).select("order_id", "sku_id").join(orders, "order_id", "left_semi")
@@ -245,7 +250,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def sku_exposure_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and SKU, how often the app showed it and how many were ordered; a missing side counts 0."""
     shown = applog.sku_exposures(read_table(spark, folder, "app_log"))
-    sold = ords.daily_sku_sales(ords.current_details(ords.detail_versions(binlog_envelopes(spark, folder))))
+    sold = ords.daily_sku_sales(ords.current_details(ords.detail_versions(binlog_envelopes(spark, folder, LINES))))
     counts = ["exposures", "devices", "lines", "units"]
     return (shown.unionByName(sold, allowMissingColumns=True).groupBy("dt", "sku_id")
             .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts)))

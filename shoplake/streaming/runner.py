@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,10 @@ def new_positions(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     places = once.select("msg_offset", F.col("msg_partition").alias("part"), F.col("_block").alias("block"), F.lit(batch_id).alias("batch_id"))
     (places.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("part", "block", "batch_id").parquet(path))
-    touched = places.select("part", "block").distinct()
+    # A row per block of a million offsets that the batch touches; named in the filter, other blocks' folders are not read.
+    touched = [(F.col("part") == part) & (F.col("block") == block) for part, block in places.select("part", "block").distinct().collect()]
     stored = spark.read.schema(places.schema).parquet(path).filter(F.col("batch_id") < batch_id)
-    earlier = stored.join(touched, ["part", "block"], "left_semi").select(
-        F.col("part").alias("msg_partition"), "msg_offset")
+    earlier = stored.filter(reduce(or_, touched, F.lit(False))).select(F.col("part").alias("msg_partition"), "msg_offset")
     return once.join(earlier, POSITION, "left_anti").select(*batch.columns)
 
 

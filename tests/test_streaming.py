@@ -42,7 +42,7 @@ def test_first_visits_never_repeat_across_batches(spark, sf_small, work):
     expected = applog.daily_active_devices(applog.activity_rows(read_table(spark, sf_small, "app_log")))
     extra = got.select("mid", "dt").subtract(expected.select("mid", "dt"))
     assert extra.count() == 0
-    assert got.count() >= 0.95 * expected.count()
+    assert got.count() == expected.count()
 
 
 def test_first_visits_single_batch_equals_batch_query(spark, sf_small, work):
