@@ -18,7 +18,7 @@ FIRST_DAY, DAY_PARTS = "1800-01-01", (189, 773)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
-    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\s{0,3}[=:]\s{0,3}[\"'][^\"'\s]{6,}+[\"'])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
@@ -106,14 +106,28 @@ def _ip(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    """Dates that do not exist, or lie outside 1800 to 2199, give null."""
+    """Dates that do not exist, or lie outside 1800 to 2199, give null.
+
+    A date with slashes that can be read day first is read so. Those that cannot
+    are permuted among themselves: the permutation is repeated until it meets one.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def permute(pair: Column) -> Column:
+        a, b = permuted(key, F.lit("date"), pair["a"], pair["b"], *map(F.lit, DAY_PARTS))
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    def date_of(pair: Column) -> Column:
+        return F.date_add(first_day, (pair["a"] * DAY_PARTS[1] + pair["b"]).cast("int"))
+
     out = F.lit(None).cast("string")
     for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        a, b = permuted(key, F.lit("date"), F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], *map(F.lit, DAY_PARTS))
-        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAY_PARTS[1] + b).cast("int")), form)
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first_day).cast("long")
+        new = permute(F.struct(F.floor(day / DAY_PARTS[1]).alias("a"), (day % DAY_PARTS[1]).alias("b")))
+        if form == "MM/dd/yyyy":  # 64 steps all end below the 13th with a probability of 1e-26
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), new, lambda pair, _: F.when(F.dayofmonth(date_of(pair)) > 12, pair).otherwise(permute(pair)))
         shape = "^" + form.replace(".", r"\.").translate(str.maketrans("yMd", "000")).replace("0", r"\d") + "$"
-        out = F.when(value.rlike(shape) & day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), new).otherwise(out)
+        out = F.when(value.rlike(shape) & day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), F.date_format(date_of(new), form)).otherwise(out)
     return out
 
 
