@@ -133,7 +133,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
             best[begin[:n] + t] = last
         else:
             last = best[begin[:n]]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int32)
     state = np.zeros(0, np.int64)
     for t in range(len(active) - 1, -1, -1):
         here = best[begin[: active[t]] + t]
