@@ -1,13 +1,15 @@
 """From raw documents to a training mix, in stages.
 
 Each stage gets the documents that its predecessor kept and returns those that it
-keeps, with the columns of `documents`; the last one adds what the mix takes of
-each. Every stage's result is written to the shared checkpoint folder, so a
+keeps, with the columns of `documents`, whatever their names; the last one adds what
+the mix takes of each, in the place of columns that have these names already. Every stage's result is written to the shared checkpoint folder, so a
 failure costs one stage at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.llm import compression_quality, source_mix
@@ -20,11 +22,21 @@ from shoplake.llm.queries import pseudonym_key
 LEAST_QUALITY = 0.5
 
 
+MIX_COLUMNS = ["size", "source_size", "target", "taken"]
+
+
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents for which a column that `judge` adds meets the condition. Their own columns can have the same names."""
+    own = {name: f"own {name}" for name in docs.columns if name not in ("doc_id", "text")}
+    judged = judge(docs.withColumnsRenamed(own)).where(condition)
+    return judged.select(*(F.col(f"`{own.get(name, name)}`").alias(name) for name in docs.columns))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model finds likelier bad than good, empty ones included."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(remainder("doc_id", 4) != 2)
     model = compression_quality.train(docs, labels)
-    return compression_quality.with_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return kept_by(docs, lambda own: compression_quality.with_quality(own, model), f"score >= {LEAST_QUALITY}")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +46,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = with_benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return kept_by(docs, lambda own: with_benchmark_hits(own, benchmark), "n_hit = 0")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +58,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix takes from, with `size`, `source_size`, `target` and `taken` in words."""
     # Ids can be null or repeated, so each row gets a key; it is stored, since it would not be the same when computed again.
-    keyed = stored(spark, docs.withColumn("mix_row", F.monotonically_increasing_id()))
-    taken = source_mix.words_taken(spark, keyed, row="mix_row").where("taken > 0").drop("doc_id")
-    return keyed.join(taken, "mix_row").select(*docs.columns, "size", "source_size", "target", "taken")
+    docs = docs.drop(*MIX_COLUMNS)
+    keyed = stored(spark, docs.withColumn("row of the mix", F.monotonically_increasing_id()))
+    taken = source_mix.words_taken(spark, keyed, row="row of the mix").where("taken > 0").drop("doc_id")
+    return keyed.join(taken, "row of the mix").select(*docs.columns, *MIX_COLUMNS)
 
 
 STAGES = [
