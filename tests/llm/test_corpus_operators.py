@@ -128,9 +128,33 @@ def test_quality_and_toxicity_on_new_texts(spark):
     index = toxicity.train(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int"))
     got = toxicity.with_toxicity(docs, index).where("doc_id >= 160").collect()
     assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in got if r.doc_id < 900) and len(got) == 82
-    query = index.postings[:, 0, 3]
-    exact = np.sort((query @ index.postings.reshape(len(query), -1))[: len(index.ids)])[::-1][: toxicity.NEIGHBOURS]
-    assert np.allclose(np.sort(toxicity.nearest(index, query)[1])[::-1][: len(exact)], exact, atol=1e-5)
+
+
+def test_nearest_examples_are_those_of_a_plain_search(spark):
+    # Every toxic text has marking words of its own group, over a thousand in all.
+    pick = random.Random(11)
+    text = lambda i: " ".join(["the", "of"] * pick.randrange(9) + some_words(pick, 30) + ([f"rude{pick.randrange(i % 300 * 4, i % 300 * 4 + 4)}" for _ in range(9)] if i % 2 else []))
+    rows = [(i, text(i)) for i in range(1500)]
+    index = toxicity.train(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int"))
+    weight = dict(zip(index.words.tolist(), index.weights.tolist()))
+
+    def vector(t):
+        hashes = words.hash_words(pa.array([t]), words.LETTERS_AND_DIGITS)
+        counts = Counter(words.ngrams(hashes, 1).hashes.tolist())
+        made = {w: n * weight.get(w, index.weights[-1]) for w, n in counts.items()}
+        length = math.sqrt(sum(x * x for x in made.values()))
+        return {w: x / length for w, x in made.items()}
+
+    examples = {i: vector(t) for i, t in rows}
+    queries = [text(i) for i in range(40)] + ["", None, "unseen", rows[7][1], "the " * 3000]
+    of, at, cosine = toxicity.nearest(index, pa.array(queries))
+    for i, query in enumerate(queries):
+        own = vector(query) if query else {}
+        exact = sorted((sum(x * e.get(w, 0) for w, x in own.items()) for e in examples.values()), reverse=True)
+        limit = exact[toxicity.NEIGHBOURS - 1]
+        assert np.allclose(np.sort(cosine[of == i])[::-1], [x for x in exact if x > 0 and x >= limit - 1e-6][: (of == i).sum()], atol=1e-5)
+        assert (of == i).sum() >= min(toxicity.NEIGHBOURS, sum(x > 0 for x in exact))
+        assert all(abs(sum(x * examples[e].get(w, 0) for w, x in own.items()) - c) < 1e-5 for e, c in zip(index.ids[at[of == i]].tolist(), cosine[of == i]))
 
 
 def test_without_labels_nothing_fails(spark):
