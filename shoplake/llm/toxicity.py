@@ -22,9 +22,11 @@ from shoplake.llm.frames import sample_ids, with_text_columns
 from shoplake.llm.near_duplicates import shingles
 from shoplake.llm.words import LETTERS_AND_DIGITS, hash_words, runs, slices
 
-LEAST_RELEVANCE = 0.01
-RARE = 10  # as if each word also stood in so many average texts, so that a chance use tells little
-CHANCE = 1.0  # standard deviations that tell nothing
+# A word's relevance: by how many standard deviations toxic examples use it more than their share, less what chance
+# explains, with a few average texts added so that a single use tells little. No word counts less than the least.
+CHANCE = 2.0
+AVERAGE_TEXTS = 3
+LEAST_RELEVANCE = 0.05
 NEIGHBOURS = 15
 BLOCK = 256
 QUERIES = 128
@@ -82,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
     words, at = np.unique(word, return_inverse=True)
     used = np.bincount(at, minlength=len(words))
     share = toxic.mean() if n else 0.0
-    excess = (np.bincount(at, toxic[owner], len(words)) - used * share) / np.sqrt((used + RARE) * max(share * (1 - share), 1e-9))
+    excess = (np.bincount(at, toxic[owner], len(words)) - used * share) / np.sqrt((used + AVERAGE_TEXTS) * max(share * (1 - share), 1e-9))
     weights = (np.log((n + 1) / (np.append(used, 0) + 1)) + 1) * (np.maximum(np.append(excess, 0) - CHANCE, 0) + LEAST_RELEVANCE)
     value = _unit(owner, count * weights[at], n)
 

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by randomly rotated binary codes.
 
 Each vector is rotated at random and kept as one sign bit for each dimension,
-with a correction factor: the cosine between the vector and its code. From codes
-and factors follows an unbiased estimate of two vectors' cosine with a known
-spread; only pairs whose estimate comes near the threshold are computed in full.
+with a correction factor: the cosine between the vector and its code. One vector's
+code and factor and the other's finely rounded coordinates give an unbiased estimate
+of their cosine with a known spread; only pairs whose estimate comes near the
+threshold are computed in full.
 
 Which vectors meet at all is decided by tables of short codes, from further
 random directions. Their number is chosen so that a pair right at the threshold
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from shoplake.llm.frames import stored
 
 KEY = ["size", "table", "bucket"]
 SPREADS = 5.0
+LEVEL_BITS = 5
 
 
 def tables_needed(rows: int, threshold: float, miss: float) -> tuple[int, int]:
@@ -36,23 +39,42 @@ def tables_needed(rows: int, threshold: float, miss: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(miss) / math.log(1 - together))
 
 
+@lru_cache(maxsize=4)
+def rotation(size: int, seed: int) -> np.ndarray:
+    """A random rotation of vectors of this size, always the same one."""
+    return np.linalg.qr(np.random.default_rng([seed, size]).standard_normal((size, size)))[0]
+
+
 def encode(vectors: np.ndarray, bits: int, tables: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of packed sign bits, their correction factors, and the bucket in each table."""
-    random = np.random.default_rng([seed, vectors.shape[1]])
-    rotation, _ = np.linalg.qr(random.standard_normal((vectors.shape[1], vectors.shape[1])))
-    turned = vectors @ rotation
+    random = np.random.default_rng([seed, vectors.shape[1], tables])
+    turned = vectors @ rotation(vectors.shape[1], seed)
     factors = np.abs(turned).sum(axis=1) / math.sqrt(vectors.shape[1])
     sides = vectors @ random.standard_normal((vectors.shape[1], bits * tables)) > 0
     buckets = sides.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits))
     return np.packbits(turned > 0, axis=1), factors, buckets
 
 
-def estimates(code: np.ndarray, factor: np.ndarray, other: np.ndarray, other_factor: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated cosines of unit vectors, and the standard deviation of each estimate."""
-    apart = np.bitwise_count(code ^ other).sum(axis=1, dtype=np.int64)
-    estimate = (1 - 2 * apart / dimensions) / (factor * other_factor)
-    spread = np.sqrt((1 / (factor * other_factor) ** 2 - 1) / max(1, dimensions - 1))
-    return estimate, spread
+def rounded(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rotated coordinates in even steps: the bits of their levels, packed by place value, the lowest level and the step."""
+    low = turned.min(axis=1)
+    step = np.maximum(turned.max(axis=1) - low, 1e-12) / (2**LEVEL_BITS - 1)
+    level = np.rint((turned - low[:, None]) / step[:, None]).astype(np.uint8)
+    return np.stack([np.packbits(level >> k & 1, axis=1) for k in range(LEVEL_BITS)]), low, step
+
+
+def estimates(code: np.ndarray, factor: np.ndarray, levels: np.ndarray, low: np.ndarray, step: np.ndarray, dimensions: int) -> np.ndarray:
+    """Estimated cosines of unit vectors: the first ones by code and factor, the others by rounded coordinates."""
+    count = lambda bits: np.bitwise_count(bits).sum(axis=-1, dtype=np.int64)
+    # Coordinates under a positive sign count twice, less all coordinates.
+    signed = sum((2 * count(code & bits) - count(bits)) << k for k, bits in enumerate(levels))
+    return (low * (2 * count(code) - dimensions) + step * signed) / (factor * math.sqrt(dimensions))
+
+
+def spread(factor: np.ndarray, step: np.ndarray, cosine: float, dimensions: int) -> np.ndarray:
+    """The standard deviation of estimates for vectors of this cosine, from signs and rounding; it falls as the cosine grows."""
+    signs = np.maximum(1 - factor**2, 0) * (1 - cosine**2) / max(1, dimensions - 1)
+    return np.sqrt(signs + step**2 / 12) / factor
 
 
 def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.95, miss: float = 1e-4, seed: int = 0,
@@ -95,7 +117,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
     codes = stored(spark, single.mapInArrow(coded, "id long, copies long, size int, unit binary, code binary, factor double, places binary, buckets array<int>"))
     placed = codes.select(*[c for c in codes.columns if c != "buckets"], F.posexplode("buckets").alias("table", "bucket"))
     sizes = codes.select("size", F.posexplode("buckets").alias("table", "bucket")).groupBy(*KEY).agg(F.count("*").alias("n")).where("n > 1")
-    found = in_units(placed, sizes, KEY, "id").mapInArrow(lambda batches: _linked(batches, threshold), "id long, links long, least long")
+    found = in_units(placed, sizes, KEY, "id").mapInArrow(lambda batches: _linked(batches, threshold, seed), "id long, links long, least long")
     found = stored(spark, found)
 
     joined = components(spark, found.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).unionAll(
@@ -107,22 +129,23 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], threshold: float, seed: int) -> Iterator[pa.RecordBatch]:
     """For each vector: how many it is linked with here, copies counted, and the smallest id that links here reach."""
     for rows in whole_units(batches, KEY):
         sizes = rows.column("size").to_numpy()
         for size in np.unique(sizes).tolist():
-            yield _of_one_size(rows.filter(pa.array(sizes == size)), size, threshold)
+            yield _of_one_size(rows.filter(pa.array(sizes == size)), size, threshold, seed)
 
 
-def _of_one_size(rows: pa.RecordBatch, size: int, threshold: float) -> pa.RecordBatch:
+def _of_one_size(rows: pa.RecordBatch, size: int, threshold: float, seed: int) -> pa.RecordBatch:
     table = unit_keys(rows, KEY)[:, 1]
     ids, copies, factor = (rows.column(c).to_numpy() for c in ("id", "copies", "factor"))
     vector, code, places = matrix(rows, "unit", np.float64), matrix(rows, "code", np.uint8), matrix(rows, "places", np.int32)
+    levels, low, step = rounded(vector @ rotation(size, seed))
     links, label = np.zeros(len(ids), np.int64), ids
     for a, b in pairs(rows, KEY):
-        estimate, spread = estimates(code[a], factor[a], code[b], factor[b], size)
-        close = estimate + SPREADS * spread >= threshold
+        estimate = estimates(code[a], factor[a], levels[:, b], low[b], step[b], size)
+        close = estimate + SPREADS * spread(factor[a], step[b], threshold, size) >= threshold
         a, b = a[close], b[close]
         # A pair that meets in several tables counts in the first of them.
         new = np.argmax(places[a] == places[b], axis=1) == table[a]

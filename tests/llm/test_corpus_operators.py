@@ -218,6 +218,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+@pytest.mark.parametrize("size", [64, 100, 384])
+def test_estimated_cosines_are_unbiased(size):
+    pick = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    for cosine in (1.0, 0.95, 0.5, 0.0):
+        a = unit(pick.standard_normal((4000, size)))
+        other = pick.standard_normal(a.shape)
+        b = cosine * a + math.sqrt(1 - cosine**2) * unit(other - (other * a).sum(axis=1, keepdims=True) * a)
+        code, factor, _ = vector_duplicates.encode(a, 6, 1, seed=0)
+        levels, low, step = vector_duplicates.rounded(b @ vector_duplicates.rotation(size, 0))
+        got = vector_duplicates.estimates(code, factor, levels, low, step, size)
+        assert got.mean() == pytest.approx(cosine, abs=0.01)
+        assert (np.abs(got - cosine) <= vector_duplicates.SPREADS * vector_duplicates.spread(factor, step, cosine, size)).all()
+
+
 def test_language_model_scores_whole_texts(spark):
     pick = random.Random(7)
     rows = [(i, " ".join(pick.choice(["New York is", "a b", "of the"]) for _ in range(40))) for i in range(50)] + [(90, None), (91, ""), (92, "unseen")]
