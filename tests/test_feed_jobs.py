@@ -7,6 +7,7 @@ import os
 from shoplake.sources import sinks
 from shoplake.sources.tables import read_table_stream
 from shoplake.streaming.applog_jobs import device_dau_restart
+from shoplake.streaming import cdc_jobs
 from shoplake.streaming.cdc_jobs import land_messages, mirror_stream
 
 TOPIC = "msg_partition int, msg_offset long, msg_time timestamp, value string"
@@ -57,6 +58,26 @@ def test_messages_are_landed_in_bounded_batches(spark, tmp_path):
     assert {str(r.receive_day) for r in landed.select("receive_day").collect()} == {"2026-03-15", "2026-03-16"}
 
 
+def test_a_backlog_is_landed_in_few_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cdc_jobs, "OFFSET_RANGE", 7)
+    offsets = {0: [*range(0, 90, 3), 30, 33], 1: [*range(5), 1000]}  # with gaps, and two messages that come twice
+    topic = spark.createDataFrame([(part, offset, START, "m") for part, some in offsets.items() for offset in some], TOPIC)
+    upserts, upsert = [], cdc_jobs.KeyedTable.upsert
+    monkeypatch.setattr(cdc_jobs.KeyedTable, "upsert", lambda table, batch_id, *rest: (upserts.append(batch_id), upsert(table, batch_id, *rest)))
+    expected = []
+    for part, some in offsets.items():
+        some = sorted(set(some))
+        expected += [(i // 4, part, some[i], some[i : i + 4][-1] + 1, len(some[i : i + 4])) for i in range(0, len(some), 4)]
+    for at_once, jobs in ((3, [2, 5, 7]), (100, [7])):
+        out = f"{tmp_path}/{at_once}"
+        upserts.clear()
+        land_messages(topic, out, limit=4, batches_at_once=at_once)
+        assert upserts == jobs
+        assert sorted(map(tuple, sinks.read_snapshot(spark, f"{out}/records").collect())) == sorted(expected)
+        landed = spark.read.parquet(f"{out}/messages").groupBy("batch_id", "msg_partition").count().collect()
+        assert sorted(map(tuple, landed)) == sorted((batch, part, n) for batch, part, _, _, n in expected)
+
+
 def test_late_visits_after_a_restart_add_nothing(spark, tmp_path):
     hour, newest = 3_600_000, 1_773_600_000_000
 
