@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplake.llm import (compression_quality, decontamination, languages, near_duplicates, pseudonyms, source_mix, suffix_tree_lm,
+from shoplake.llm import (compression_quality, decontamination, frames, languages, near_duplicates, pseudonyms, source_mix, suffix_tree_lm,
                           toxicity, url_rules, vector_duplicates, words)
 
 DOCS = "doc_id long, text string"
@@ -260,6 +261,15 @@ def test_language_model_tasks_see_one_chunk_each(spark, monkeypatch):
     assert sorted(r.doc_id for r in got) == list(range(1000)) and {(r.n_known, r.train_tokens) for r in got} == {(4, 4000)}
 
 
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(40, numPartitions=1).select("id", F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(8000)), lambda i: F.sha2(F.concat("id", i).cast("binary"), 256))).alias("text"))
+    kept = frames.stored(spark, rows, row_group_bytes=1 << 20)
+    files = [pq.ParquetFile(path.removeprefix("file://")) for path in kept.inputFiles()]
+    groups = [file.metadata.row_group(i) for file in files for i in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 40 and max(group.num_rows for group in groups) <= 4
+    assert kept.exceptAll(rows).isEmpty()
+
+
 def test_frequent_words_are_counted_over_all_texts(spark):
     rows = [(part, " ".join(["often"] * n + [f"w{part}_{i}" for i in range(100 - n)])) for part, n in enumerate((9, 16))]
     docs = spark.createDataFrame(rows, DOCS).repartitionByRange(2, "doc_id")
