@@ -274,7 +274,18 @@ def test_frequent_words_are_counted_over_all_texts(spark):
     rows = [(part, " ".join(["often"] * n + [f"w{part}_{i}" for i in range(100 - n)])) for part, n in enumerate((9, 16))]
     docs = spark.createDataFrame(rows, DOCS).repartitionByRange(2, "doc_id")
     often = words.hash_words(pa.array(["often"]), words.BETWEEN_SPACES).hashes[0]
-    assert often in suffix_tree_lm.train(docs, share=0.1).words
+    values = suffix_tree_lm.train(docs).values
+    assert [r.n for r in values.where(F.col("key") == int(often.view("int64"))).collect()] == [25]
+
+
+def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
+    pick = random.Random(3)
+    filler = [" ".join(pick.choices([f"w{i}" for i in range(300)], k=2500)) for _ in range(120)]
+    rows = [(i, f"{text} red herring {text}") for i, text in enumerate(filler[:60])] + [(100 + i, f"{text} herring {text} red {text}") for i, text in enumerate(filler[60:])]
+    rows += [(500, "w1 red herring"), (501, "w1 herring red")]
+    got = {r.doc_id: r for r in suffix_tree_lm.with_probabilities(spark, spark.createDataFrame(rows, DOCS), "doc_id < 500").collect()}
+    assert got[500].base_score == pytest.approx(got[501].base_score)
+    assert got[500].score > got[500].base_score + 2 and got[500].score > got[501].score + 2
 
 
 def test_empty_tables(spark):
