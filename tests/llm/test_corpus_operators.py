@@ -280,7 +280,7 @@ def test_frequent_words_are_counted_over_all_texts(spark):
 
 def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
     pick = random.Random(3)
-    filler = [" ".join(pick.choices([f"w{i}" for i in range(300)], k=2500)) for _ in range(120)]
+    filler = [" ".join(pick.choices([f"w{i}" for i in range(300)], k=3000)) for _ in range(120)]
     rows = [(i, f"{text} red herring {text}") for i, text in enumerate(filler[:60])] + [(100 + i, f"{text} herring {text} red {text}") for i, text in enumerate(filler[60:])]
     rows += [(500, "w1 red herring"), (501, "w1 herring red")]
     got = {r.doc_id: r for r in suffix_tree_lm.with_probabilities(spark, spark.createDataFrame(rows, DOCS), "doc_id < 500").collect()}
