@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplake.llm import (compression_quality, decontamination, frames, languages, near_duplicates, pseudonyms, source_mix, suffix_tree_lm,
-                          toxicity, url_rules, vector_duplicates, words)
+from shoplake.llm import (compression_quality, decontamination, frames, languages, near_duplicates, phrases, pseudonyms, source_mix,
+                          suffix_tree_lm, toxicity, url_rules, vector_duplicates, words)
 
 DOCS = "doc_id long, text string"
 
@@ -278,6 +278,26 @@ def test_frequent_words_are_counted_over_all_texts(spark):
     assert [r.n for r in values.where(F.col("key") == int(often.view("int64"))).collect()] == [25]
 
 
+@pytest.mark.parametrize("held", [1 << 20, 8])
+def test_runs_of_many_batches_are_sent_once(monkeypatch, held):
+    monkeypatch.setattr(suffix_tree_lm, "HELD_RUNS", held)
+    texts = [["a b c", "b c"], [None, "a b"], [], ["c a b c"]] * 25
+    every = phrases.Marks(np.full(1 << phrases.Marks.BITS >> 3, 255, np.uint8))
+    found = list(suffix_tree_lm._counted_runs((pa.record_batch([pa.array(t, pa.string())], ["text"]) for t in texts), every, every))
+    names = {int(h.view("int64")): w for w, h in zip("abc", words.hash_words(pa.array(["a b c"]), words.BETWEEN_SPACES).hashes)}
+    names |= {int(suffix_tree_lm.END.view("int64")): "", None: None}
+    got = Counter()
+    for r in pa.Table.from_batches(found).to_pylist():
+        got[tuple(names[r[c]] for c in ("earlier", "before", "word"))] += r["n"]
+    plain = Counter()
+    for text in (t for batch in texts for t in batch):
+        run = ["", *(text or "").split(), ""]
+        plain.update((None, *pair) for pair in zip(run, run[1:]))
+        plain.update(zip(run, run[1:], run[2:]))
+    assert got == plain
+    assert held == 8 or sum(batch.num_rows for batch in found) == len(plain)
+
+
 def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
     pick = random.Random(3)
     filler = [" ".join(pick.choices([f"w{i}" for i in range(300)], k=3000)) for _ in range(120)]
